@@ -8,6 +8,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from starmart._udf import ship_by_value
+
+ship_by_value(__name__)
 
 # Leading and trailing Unicode white space.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
