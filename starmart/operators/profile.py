@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.config import checkpoint_root
+
 _QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -24,14 +26,16 @@ def exact_quartiles(df: DataFrame, cols: list[str], probs=_QUARTILES,
     values are range-partitioned; running counts inside each partition plus
     per-partition offsets give every value's rank interval.  The handful of
     wanted ranks is broadcast and matched against those intervals, so no
-    task ever holds a whole column.
+    task ever holds a whole column.  The range-partitioned counts are
+    checkpointed so every later step sees the same partitions.
     """
     spark = df.sparkSession
     n_parts = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     values = _long_values(df, cols)
     counted = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(spark)
     ranged = (counted.repartitionByRange(n_parts, "column", "value")
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     inside = Window.partitionBy("_part").orderBy("column", "value").rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(inside), F.lit(0)))

@@ -65,7 +65,7 @@ NUMBERING_ORDER = ["date", "country", "province", "lat_", "long_", "reported_at"
 
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless row numbers 1..N in (date, country, province, lat_, long_, reported_at, uuid)."""
-    s = common.series(spark, data_dir)
+    s = common.series(spark, data_dir).select(*NUMBERING_ORDER)
     order = [F.col(c).asc_nulls_first() for c in NUMBERING_ORDER]
     return ordering.number_rows(s, order).select("row_id", "uuid")
 
