@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import keys
 from starmart.operators import country as country_ops
-from starmart.operators import isotonic
+from starmart.operators import forecast, isotonic, shapes
 from starmart.operators import series as series_ops
 from starmart.plans import common
 from starmart.schemas import LOCATION, MEASURES
@@ -100,3 +100,13 @@ def active_peak_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def doubling_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days each country's confirmed total took to double up to its latest day."""
     return country_ops.doubling_times(country_ops.daily_totals(_counting(spark, data_dir)))
+
+
+def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's confirmed total for the next fourteen days, from its recent pace."""
+    return forecast.forecast(_counting(spark, data_dir), horizon=14, window=7)
+
+
+def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations clustered by the shape of their normalised cumulative curves."""
+    return shapes.cluster_curves(shapes.curve_features(_counting(spark, data_dir)), k=4)
