@@ -28,16 +28,20 @@ def clean_line(line) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of fields of a cleaned CSV line, quotes removed."""
+    """Array of fields of a cleaned CSV line, quotes removed.
+
+    Lines without a double quote, the common case, take a plain comma split.
+    """
     pieces = F.split(F.reverse(line), _COMMA_OUTSIDE_QUOTES, -1)
     fields = F.reverse(F.transform(pieces, lambda p: F.reverse(p)))
-    return F.transform(
+    quoted = F.transform(
         fields,
         lambda f: F.when(
             f.rlike(_QUOTED),
             F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def line_kind(cleaned: Column, fields: Column) -> Column:

@@ -17,10 +17,20 @@ from starmart.schemas import REPORT_FIELDS
 REJECT_REASONS = ("field_count", "bad_date")
 
 
+def _once(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add column ``name`` evaluated once per row.
+
+    Catalyst inlines a projected column into every later reference; the
+    split fields are read a dozen times, so they are produced by a generator
+    (exploding a one-element array), which later projections cannot inline.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``_clean``, ``_fields`` and ``kind`` to report lines."""
-    cleaned = lines.withColumn("_clean", csvline.clean_line("line"))
-    split = cleaned.withColumn("_fields", csvline.split_fields(F.col("_clean")))
+    cleaned = _once(lines, "_clean", csvline.clean_line("line"))
+    split = _once(cleaned, "_fields", csvline.split_fields(F.col("_clean")))
     return split.withColumn("kind", csvline.line_kind(F.col("_clean"), F.col("_fields")))
 
 

@@ -132,3 +132,62 @@ def test_change_merge_latest_wins_and_is_idempotent(spark):
     assert got[3].reported_at is None
     again = changes.apply_changes(merged, changes.winning_changes(feed))
     assert rows_of(again.select(*SERIES_COLUMNS).collect()) == rows_of(merged.collect())
+
+
+def _python_typed(line):
+    """A plain-Python reading of one report line: (kind, typed values or None)."""
+    import re
+    c = line.removeprefix("﻿").removesuffix("\r")
+    if c == "":
+        return "blank", None
+    if c == REPORT_HEADER:
+        return "header", None
+    f = next(csv.reader(io.StringIO(c)))
+
+    def day(s):
+        if s is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
+            return None
+        try:
+            return dt.date.fromisoformat(s)
+        except ValueError:
+            return None
+
+    def num(s):
+        return float(s) if s and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", s) else None
+
+    def count(s):
+        if s and re.fullmatch(r"-?[0-9]+", s) and -2**31 <= int(s) < 2**31:
+            return int(s)
+        return None
+    g = [f[i] if i < len(f) else None for i in range(10)]
+    text = [None if v in (None, "") else v for v in g]
+    values = (text[0], text[1], num(g[2]), num(g[3]), day(g[4]),
+              count(g[5]), count(g[6]), count(g[7]), count(g[8]), text[9])
+    if len(f) != 10:
+        return "field_count", values
+    if day(g[4]) is None:
+        return "bad_date", values
+    return "accepted", values
+
+
+def test_typed_rows_match_python_reading(spark, data_root):
+    import numpy as np
+    lines = spark.read.parquet(f"{data_root}/odd/report_files.parquet")
+    c = reports.classify(lines)
+    got = {(r.file_path, r.line_no): r for r in reports.typed(c).collect()}
+    kinds = {(r.file_path, r.line_no): r.kind for r in c.select("file_path", "line_no", "kind").collect()}
+    for r in lines.collect():
+        kind, values = _python_typed(r.line)
+        key = (r.file_path, r.line_no)
+        assert kinds[key] == kind, (r.line, kinds[key], kind)
+        if values is None:
+            assert key not in got
+            continue
+        row = got[key]
+        spark_values = (row.province, row.country, row.lat_, row.long_, row.date, row.confirmed,
+                        row.deaths, row.recovered, row.active, row.who_region)
+        for a, b in zip(spark_values, values):
+            if isinstance(b, float):
+                assert a is not None and np.float32(b) == np.float32(a), (r.line, a, b)
+            else:
+                assert a == b, (r.line, spark_values, values)
