@@ -17,12 +17,14 @@ from starmart.schemas import POPULATION_YEARS
 
 
 def one_per_uuid(series: DataFrame) -> DataFrame:
-    """One row per uuid.  Rows sharing a uuid are whole copies, so any of them will do.
+    """One row per uuid.  Rows sharing a uuid are whole copies, so removing
+    duplicate whole rows keeps exactly one of them.
 
-    ``dropDuplicates`` aggregates map-side, so a large group of copies collapses
-    before the shuffle.
+    A whole-row ``distinct`` is a hash aggregation that combines map-side, so
+    a large group of copies collapses before the shuffle, and filters on any
+    column (such as the load filter) are pushed below it into the scan.
     """
-    return series.dropDuplicates(["uuid"])
+    return series.distinct()
 
 
 def nonzero_condition(cols=("confirmed", "deaths", "active")):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import config
 from starmart.functions import keys
 from starmart.operators import graph, peaks, prepare, star
 from starmart.plans import common
@@ -51,6 +52,17 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return star.build_star(common.conformed(spark, data_dir))
 
 
+def _shared_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The star tables over conformed rows written once to the checkpoint folder.
+
+    Queries that join several star tables would otherwise scan, deduplicate
+    and join the source once per table; each table projects different
+    columns, so Spark cannot reuse one exchange for all of them.
+    """
+    config.checkpoint_root(spark)
+    return star.build_star(common.conformed(spark, data_dir).checkpoint())
+
+
 def fact_covid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: keys and the four cumulative measures of each conformed row."""
     return _star(spark, data_dir)["fact_covid"]
@@ -78,26 +90,26 @@ def dim_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to all four dimensions with the warehouse's key semantics."""
-    return star.star_join(_star(spark, data_dir))
+    return star.star_join(_shared_star(spark, data_dir))
 
 
 def compare_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, summed location peaks through the fact-to-location join."""
-    j = star.facts_by_location(_star(spark, data_dir))
+    j = star.facts_by_location(_shared_star(spark, data_dir))
     pk = peaks.peak_per_location(j)
     return peaks.total_per_country(pk)
 
 
 def spread_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and location of the fact-to-location join, the four largest measures."""
-    j = star.facts_by_location(_star(spark, data_dir))
+    j = star.facts_by_location(_shared_star(spark, data_dir))
     return (j.groupBy("date_id", "country", "lat_", "long_")
             .agg(*[F.max(m).alias(m) for m in MEASURES]))
 
 
 def location_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that stand for more than one row in their dimension."""
-    return star.key_collisions(_star(spark, data_dir))
+    return star.key_collisions(_shared_star(spark, data_dir))
 
 
 def hashed_location_key(spark: SparkSession, data_dir: str) -> DataFrame:
