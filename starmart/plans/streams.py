@@ -15,8 +15,13 @@ from starmart.streaming import jobs, tables
 from starmart.tables import read_table, table_path
 
 
+# Bumped whenever a job's state or output layout changes, so that progress
+# folders written by an older layout are never resumed by a newer one.
+STATE_LAYOUT = "1"
+
+
 def _place(spark: SparkSession, name: str, *inputs: str) -> tuple[str, str]:
-    tag = tables.source_tag(*inputs)
+    tag = tables.source_tag(STATE_LAYOUT, *inputs)
     out = f"{config.storage_root(spark)}/streams/{name}-{tag}"
     return out, config.stream_checkpoint(spark, f"{name}-{tag}")
 
