@@ -167,3 +167,13 @@ def resent_observations(one_per_uuid: DataFrame) -> DataFrame:
               F.min("reported_at").alias("first_reported"),
               F.max("reported_at").alias("last_reported")))
     return g.where(F.col("versions") > 1)
+
+
+def coverage(counting: DataFrame) -> DataFrame:
+    """Per location: first and last reported day, days in that span, days reported, and their share."""
+    g = counting.groupBy(*LOCATION).agg(F.min("day").alias("first_day"),
+                                        F.max("day").alias("last_day"),
+                                        F.count(F.lit(1)).alias("reported_days"))
+    span = (F.datediff("last_day", "first_day") + 1).cast("bigint")
+    return g.select(*LOCATION, "first_day", "last_day", span.alias("span_days"), "reported_days",
+                    (F.col("reported_days") / span).alias("coverage"))

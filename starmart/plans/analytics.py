@@ -34,12 +34,15 @@ def monthly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_monthly_trend_for(series_df: DataFrame, country) -> DataFrame:
-    """One country's monthly peaks; ``country`` is a name or a one-column frame of names."""
+    """One country's monthly peaks in month order; ``country`` is a name or a one-row frame.
+
+    At most twelve rows remain, so ordering them for the chart's axis is free.
+    """
     if isinstance(country, str):
         rows = series_df.where(F.col("country") == country)
     else:
         rows = series_df.join(country, "country", "left_semi")
-    return country_ops.monthly_peaks(rows).drop("country")
+    return country_ops.monthly_peaks(rows).drop("country").orderBy("month")
 
 
 def country_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,8 @@ def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations clustered by the shape of their normalised cumulative curves."""
     return shapes.cluster_curves(shapes.curve_features(_counting(spark, data_dir)), k=4)
+
+
+def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each location reports: reported days over the days of its span."""
+    return series_ops.coverage(_counting(spark, data_dir))
