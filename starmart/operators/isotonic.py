@@ -1,14 +1,14 @@
 """Least-squares isotonic repair of running totals, per location.
 
 Pool-adjacent-violators is sequential within a series, so each location is
-handed to pandas once with ``applyInPandas``.  A location holds one counting
+handed to a Python worker once with ``applyInArrow``.  A location holds one counting
 row per calendar day, so a group is bounded by the reporting period.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +33,19 @@ def pava(values: np.ndarray) -> np.ndarray:
     return np.repeat(np.array(means), np.array(sizes, dtype=int))
 
 
-def _repair_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("day")
-    pdf["repaired"] = pava(pdf["confirmed"].to_numpy())
-    return pdf
+def _repair_group(table: pa.Table) -> pa.Table:
+    table = table.sort_by("day")
+    repaired = pava(table.column("confirmed").to_numpy())
+    return table.append_column("repaired", pa.array(repaired, pa.float64()))
 
 
 def monotone_repair(counting: DataFrame) -> DataFrame:
-    """Counting rows with non-null confirmed and their isotonic ``repaired`` value."""
+    """Counting rows with non-null confirmed and their isotonic ``repaired`` value.
+
+    Groups travel as Arrow tables (``applyInArrow``), skipping the pandas
+    conversion of every location.
+    """
     rows = counting.where(F.col("confirmed").isNotNull()).select(*LOCATION, "day", "confirmed")
     schema = ("country string, province string, lat_ float, long_ float, day date, "
               "confirmed int, repaired double")
-    return rows.groupBy(*LOCATION).applyInPandas(_repair_group, schema)
+    return rows.groupBy(*LOCATION).applyInArrow(_repair_group, schema)
