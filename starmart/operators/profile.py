@@ -43,7 +43,7 @@ def exact_quartiles(df: DataFrame, cols: list[str], probs=_QUARTILES,
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_sizes.select("_part",
                                 F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
-    starts = counted.groupBy("column").agg(F.sum("_n").alias("_total"))
+    starts = ranged.groupBy("column").agg(F.sum("_n").alias("_total"))
     col_before = Window.orderBy("column").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_start", F.coalesce(F.sum("_total").over(col_before), F.lit(0)))
     ranks = (local.join(F.broadcast(offsets), "_part")
