@@ -126,3 +126,12 @@ def test_report_ingest_stream_equals_batch(spark, storage, data_root, tmp_path):
         ingest.rejected_report_lines(spark, d).select("file_path", "line_no"),
         ["file_path", "line_no"], "left_anti")
     assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
+
+
+def test_warehouse_sql_resolves_bare_names_and_restores_the_session(spark, storage, data_root):
+    d = f"{data_root}/odd"
+    before = spark.catalog.currentDatabase()
+    counts = {r.name: r.row_count for r in refresh.full_refresh(spark, d).collect()}
+    n = refresh.warehouse_sql(spark, "SELECT count(*) AS n FROM fact_covid").first().n
+    assert n == counts["fact_covid"]
+    assert spark.catalog.currentDatabase() == before
