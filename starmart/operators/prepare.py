@@ -35,9 +35,11 @@ def nonzero_condition(cols=("confirmed", "deaths", "active")):
 def filter_nonzero(series: DataFrame, cols=("confirmed", "deaths", "active")) -> DataFrame:
     """Keep rows where confirmed, deaths or active is non-zero; recovered is ignored.
 
-    (0, 0, null) is dropped, (null, 1, 0) is kept, negative values count as non-zero.
+    (0, 0, null) is dropped, (null, 1, 0) is kept, negative values count as non-zero:
+    ``where`` keeps only rows whose predicate is true, and the plain OR of
+    comparisons is pushed into the Parquet scan.
     """
-    return series.where(F.coalesce(nonzero_condition(cols), F.lit(False)))
+    return series.where(nonzero_condition(cols))
 
 
 def first_row_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
