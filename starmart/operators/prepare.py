@@ -108,8 +108,13 @@ def conform(series: DataFrame, lookup: DataFrame) -> DataFrame:
 
     ``series`` should hold one row per uuid and ``lookup`` one row per country.
     """
-    kept = filter_nonzero(series)
-    keyed = with_date_keys(kept).withColumn("who_id", keys.region_key("who_region"))
-    joined = enrich_population(keyed, lookup)
-    return (joined.withColumn("pop_loc_id", keys.location_key("country", "lat_", "long_"))
-            .select(*CONFORMED_COLUMNS))
+    return derive_keys(enrich_population(filter_nonzero(series), lookup))
+
+
+def derive_keys(enriched: DataFrame) -> DataFrame:
+    """Date, region and location keys of filtered rows that carry continent and population."""
+    keyed = with_date_keys(enriched).withColumns({
+        "who_id": keys.region_key("who_region"),
+        "pop_loc_id": keys.location_key("country", "lat_", "long_"),
+    })
+    return keyed.select(*CONFORMED_COLUMNS)
