@@ -114,6 +114,7 @@ def test_jdbc_load_keeps_one_row_per_key(spark, storage, data_root):
 
 
 def test_change_merge_latest_wins_and_is_idempotent(spark):
+    # Made-up rows and change records for the test.
     t = dt.datetime(2020, 1, 1)
     base = spark.createDataFrame(
         [(1, None, "A", 1.0, 1.0, t, 1, 0, 0, 1, "R", t), (2, None, "B", 1.0, 1.0, t, 2, 0, 0, 2, "R", t),

@@ -13,6 +13,7 @@ D0 = dt.date(2020, 3, 1)
 
 
 def _counting(spark, curves):
+    """Counting rows of made-up locations, one per day, from lists of running totals."""
     rows = []
     for name, values in curves.items():
         for i, v in enumerate(values):
