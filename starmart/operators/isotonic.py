@@ -49,3 +49,16 @@ def monotone_repair(counting: DataFrame) -> DataFrame:
     schema = ("country string, province string, lat_ float, long_ float, day date, "
               "confirmed int, repaired double")
     return rows.groupBy(*LOCATION).applyInArrow(_repair_group, schema)
+
+
+def revision_impact(repaired: DataFrame) -> DataFrame:
+    """Per country: summed location peaks of the reports and of the repaired series.
+
+    Repairing can only lower a peak that a later downward revision contradicts,
+    so ``inflation`` (reported minus repaired, per country) is never negative.
+    """
+    peaks = repaired.groupBy(*LOCATION).agg(F.max("confirmed").alias("_raw"),
+                                            F.max("repaired").alias("_fit"))
+    t = peaks.groupBy("country").agg(F.sum("_raw").cast("bigint").alias("reported_total"),
+                                     F.sum("_fit").alias("repaired_total"))
+    return t.withColumn("inflation", F.col("reported_total") - F.col("repaired_total"))

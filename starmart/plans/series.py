@@ -115,3 +115,8 @@ def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each location reports: reported days over the days of its span."""
     return series_ops.coverage(_counting(spark, data_dir))
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much downward revisions inflate each country's summed location peaks."""
+    return isotonic.revision_impact(isotonic.monotone_repair(_counting(spark, data_dir)))

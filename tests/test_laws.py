@@ -50,3 +50,17 @@ def test_collision_groups_match_union_find(spark, data_root):
     nodes = sorted({r.country for r in conformed})
     edges = [(r.pop_loc_id, r.country) for r in conformed if r.pop_loc_id is not None]
     assert got == _components_brute(nodes, edges)
+
+
+def test_revision_impact_never_negative_and_zero_for_monotone(spark, data_root):
+    from starmart.plans import series
+    rows = series.revision_impact(spark, f"{data_root}/odd").collect()
+    assert rows and all(r.inflation >= -1e-6 for r in rows)
+    from starmart.operators import series as series_ops
+    counting = series_ops.counting_rows(spark.read.parquet(f"{data_root}/odd/case_series.parquet"))
+    known = counting.where(F.col("confirmed").isNotNull())
+    rev = series_ops.downward_revisions(known).select("country").distinct()
+    clean = {r.country for r in counting.select("country").distinct().join(rev, "country", "left_anti").collect()}
+    for r in rows:
+        if r.country in clean:
+            assert abs(r.inflation) < 1e-6
