@@ -64,3 +64,44 @@ def test_revision_impact_never_negative_and_zero_for_monotone(spark, data_root):
     for r in rows:
         if r.country in clean:
             assert abs(r.inflation) < 1e-6
+
+
+def test_country_name_matches_against_python(spark, data_root):
+    import unicodedata
+    d = f"{data_root}/odd"
+    got = {r.series_country: (r.rows, r.matched_country)
+           for r in inspect.country_name_matches(spark, d).collect()}
+    series = [r.country for r in spark.read.parquet(f"{d}/case_series.parquet").select("country").collect()]
+    lookup = {r.country for r in spark.read.parquet(f"{d}/country_facts.parquet").select("country").collect()}
+
+    def norm(s):
+        return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+    by_norm = {}
+    for c in lookup:
+        by_norm.setdefault(norm(c), set()).add(c)
+    want = {}
+    for c in series:
+        if c is None or c in lookup:
+            continue
+        rows = want.get(c, (0, None))[0] + 1
+        cands = by_norm.get(norm(c), set())
+        want[c] = (rows, next(iter(cands)) if len(cands) == 1 else None)
+    assert got == want
+
+
+def test_monotone_repair_on_the_series(spark, data_root):
+    import numpy as np
+    from starmart.plans import series
+    from tests.test_algorithms import _isotonic_brute
+    out = series.monotone_repair(spark, f"{data_root}/odd").toPandas()
+    out["province"] = out["province"].fillna("\0")
+    for key, g in out.groupby(["country", "province", "lat_", "long_"], dropna=False):
+        g = g.sort_values("day")
+        y = g["confirmed"].to_numpy(dtype=float)
+        fit = g["repaired"].to_numpy()
+        assert (np.diff(fit) >= -1e-6).all(), key
+        assert abs(fit.sum() - y.sum()) <= 1e-6 * max(1.0, abs(y.sum())), key
+        if len(y) <= 30:
+            assert np.allclose(fit, _isotonic_brute(y)), key
+        if (np.diff(y) >= 0).all():
+            assert np.allclose(fit, y), key
