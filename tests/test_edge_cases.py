@@ -131,3 +131,12 @@ def test_unmatched_rows_include_null_country(series, lookup):
         "country", F.when(F.col("uuid") == 2, None).otherwise(F.col("country"))))
     lost = prepare.unmatched_rows(kept, lookup)
     assert _ids(lost) == [2, 10]
+
+
+def test_star_join_is_the_same_with_or_without_broadcast(series, lookup):
+    from tests.compare import rows_of
+    tables = star.build_star(prepare.conform(series, lookup))
+    small = star.star_join(tables)
+    shuffled = star.star_join(tables, max_broadcast_rows=0)
+    assert rows_of(small.collect()) == rows_of(shuffled.collect())
+    assert star.facts_by_location(tables, max_broadcast_rows=0).count() == 10
