@@ -66,5 +66,6 @@ def period_label(ts) -> Column:
 
 
 def week_start(ts) -> Column:
-    """The Monday of the week holding the calendar day."""
-    return F.date_trunc("week", calendar_day(ts)).cast("date")
+    """The Monday of the week holding the calendar day (date arithmetic, no time zone)."""
+    day = calendar_day(ts)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
