@@ -135,3 +135,15 @@ def test_warehouse_sql_resolves_bare_names_and_restores_the_session(spark, stora
     n = refresh.warehouse_sql(spark, "SELECT count(*) AS n FROM fact_covid").first().n
     assert n == counts["fact_covid"]
     assert spark.catalog.currentDatabase() == before
+
+
+def test_refresh_with_a_day_partitioned_fact(spark, storage, data_root):
+    d = f"{data_root}/odd"
+    db = spark.conf.get("starmart.warehouse.database")
+    counts = refresh.refresh(spark, spark.read.parquet(f"{d}/case_series.parquet"),
+                             spark.read.parquet(f"{d}/country_facts.parquet"),
+                             str(storage / "lake"), db, fact_partition_by=["date_id"])
+    fact = spark.table(f"{db}.fact_covid")
+    assert fact.count() == counts["fact_covid"]
+    one_day = fact.where(F.col("date_id") == "20200401")
+    assert "PartitionFilters: [isnotnull(date_id" in one_day._jdf.queryExecution().executedPlan().toString()
