@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,33 @@ def arriving_files(spark: SparkSession, folder: str, schema: T.StructType,
     return r.parquet(folder)
 
 
+def arriving_text_files(spark: SparkSession, folder: str, pattern: str = "*.csv",
+                        files_per_batch: int | None = None) -> DataFrame:
+    """A stream of whole text files (``path``, ``value``) as they appear under ``folder``."""
+    r = spark.readStream.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    return r.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("path"),
+                                                 "value")
+
+
+def file_lines(files: DataFrame, root: str | None = None) -> DataFrame:
+    """Split whole files into (file_path, line_no, line); line ends stay out, CRs stay in.
+
+    A final line feed ends the last line rather than starting an empty one.
+    ``root``, when given, is cut from the front of each path.
+    """
+    value = F.col("value")
+    body = F.when(value.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")) \
+        .otherwise(value)
+    path = F.col("path")
+    if root:
+        path = F.regexp_replace(path, "^" + re.escape(root.rstrip("/")) + "/", "")
+    exploded = files.select(path.alias("file_path"), F.posexplode(F.split(body, "\n", -1)))
+    return exploded.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
+                           F.col("col").alias("line"))
+
+
 def table_file_stream(spark: SparkSession, table_file: str, schema: T.StructType,
                       files_per_batch: int | None = None) -> DataFrame:
     """A stream over one table file (or files matching its name) in its folder."""

@@ -147,3 +147,34 @@ def test_refresh_with_a_day_partitioned_fact(spark, storage, data_root):
     assert fact.count() == counts["fact_covid"]
     one_day = fact.where(F.col("date_id") == "20200401")
     assert "PartitionFilters: [isnotnull(date_id" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_raw_report_files_stream_equals_batch(spark, storage, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{d}/report_files.parquet")
+    inbox = tmp_path / "feeds"
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_path, []).append((r.line_no, r.line))
+    for path, rows in by_file.items():
+        target = inbox / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        text = "\n".join(line for _, line in sorted(rows)) + "\n"
+        target.write_bytes(text.encode("utf-8"))
+    out, cp = tmp_path / "reports", str(tmp_path / "cp")
+    stream = tables.file_lines(tables.arriving_text_files(spark, str(inbox), files_per_batch=50),
+                               root=f"file:{inbox}")
+    jobs.run(jobs.ingest_reports_stream(stream, str(out / "rows"), str(out / "rejected")), cp)
+    got = jobs.ingested_rows(spark, str(out / "rows"))
+    expected = ingest.report_rows_typed(spark, d).join(
+        ingest.rejected_report_lines(spark, d).select("file_path", "line_no"),
+        ["file_path", "line_no"], "left_anti")
+    assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
+
+
+def test_file_lines_keep_crs_and_blank_lines(spark):
+    files = spark.createDataFrame([("file:/in/a/x.csv", "H1\nL2\r\n\nL4\n"), ("file:/in/b.csv", "only")],
+                                  "path string, value string")
+    got = [tuple(r) for r in tables.file_lines(files, root="file:/in").orderBy("file_path", "line_no").collect()]
+    assert got == [("a/x.csv", 1, "H1"), ("a/x.csv", 2, "L2\r"), ("a/x.csv", 3, ""), ("a/x.csv", 4, "L4"),
+                   ("b.csv", 1, "only")]
