@@ -52,15 +52,26 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return star.build_star(common.conformed(spark, data_dir))
 
 
-def _shared_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The star tables over conformed rows written once to the checkpoint folder.
+def _shared_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed rows written once to the checkpoint folder.
 
     Queries that join several star tables would otherwise scan, deduplicate
     and join the source once per table; each table projects different
     columns, so Spark cannot reuse one exchange for all of them.
     """
     config.checkpoint_root(spark)
-    return star.build_star(common.conformed(spark, data_dir).checkpoint())
+    return common.conformed(spark, data_dir).checkpoint()
+
+
+def _shared_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return star.build_star(_shared_conformed(spark, data_dir))
+
+
+def _star_and_sizes(spark: SparkSession, data_dir: str):
+    """Star tables over shared conformed rows, the broadcast limit and estimated dimension sizes."""
+    conformed = _shared_conformed(spark, data_dir)
+    return (star.build_star(conformed), star.BROADCAST_DIMENSION_ROWS,
+            star.dimension_sizes(conformed))
 
 
 def fact_covid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,19 +101,19 @@ def dim_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to all four dimensions with the warehouse's key semantics."""
-    return star.star_join(_shared_star(spark, data_dir))
+    return star.star_join(*_star_and_sizes(spark, data_dir))
 
 
 def compare_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, summed location peaks through the fact-to-location join."""
-    j = star.facts_by_location(_shared_star(spark, data_dir))
+    j = star.facts_by_location(*_star_and_sizes(spark, data_dir))
     pk = peaks.peak_per_location(j)
     return peaks.total_per_country(pk)
 
 
 def spread_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and location of the fact-to-location join, the four largest measures."""
-    j = star.facts_by_location(_shared_star(spark, data_dir))
+    j = star.facts_by_location(*_star_and_sizes(spark, data_dir))
     return (j.groupBy("date_id", "country", "lat_", "long_")
             .agg(*[F.max(m).alias(m) for m in MEASURES]))
 
