@@ -94,14 +94,20 @@ def upsert(updates: DataFrame, target: str, key: str, buckets: int,
     new = new.withColumn(DELETED, F.col(deleted) if deleted else F.lit(False))
     if deleted:
         new = new.drop(deleted)
-    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, target):
-        current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-        keep = current.join(new.select(key), key, "left_anti")
-        new = keep.unionByName(new.select(*current.columns))
-    write_buckets(new, target)
+    # The batch is read twice (touched buckets, then the rewrite); keep it once.
+    new = new.persist()
+    try:
+        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        out = new
+        if path_exists(spark, target):
+            current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
+            keep = current.join(new.select(key), key, "left_anti")
+            out = keep.unionByName(new.select(*current.columns))
+        write_buckets(out, target)
+    finally:
+        new.unpersist()
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
