@@ -8,6 +8,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from starmart.functions.csvline import split_fields
 from starmart.operators import changes, reports
 from starmart.plans import ingest
 from starmart.schemas import CASE_SERIES, REPORT_HEADER, SERIES_COLUMNS, SERIES_UPDATES
@@ -192,3 +193,20 @@ def test_typed_rows_match_python_reading(spark, data_root):
                 assert a is not None and np.float32(b) == np.float32(a), (r.line, a, b)
             else:
                 assert a == b, (r.line, spark_values, values)
+
+
+def test_split_round_trips_random_csv_lines(spark):
+    import random
+    rnd = random.Random(2024)
+    alphabet = ['a', 'b', 'Z', ' ', ',', '"', "'", 'é', '1', '.', '-']
+    originals = []
+    for _ in range(500):
+        fields = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6)))
+                  for _ in range(rnd.randint(1, 12))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        originals.append((buf.getvalue(), fields))
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(originals)], "i int, line string")
+    got = {r.i: list(r.f) for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
+    for i, (line, fields) in enumerate(originals):
+        assert got[i] == fields, line
