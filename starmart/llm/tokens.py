@@ -22,18 +22,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import Spans, pieces
+from starmart.llm.words import Spans, pieces, ragged
 
 LETTER, NUMBER, SPACE = 1, 2, 3
 #: Endings split off after an apostrophe.
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 
 
-def _ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Positions start, start + 1, ... of each stretch, one after the other."""
-    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
-
-
 def _character_classes() -> np.ndarray:
     text = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
     classes = np.zeros(0x110000, np.uint8)
@@ -111,7 +106,7 @@ class Vocabulary:
     def merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many words, one after the other, and their number for each word."""
         counts = ends - starts
-        ids, word = self.of_byte[data[_ragged(starts, counts)]], np.repeat(np.arange(len(starts)), counts)
+        ids, word = self.of_byte[data[ragged(starts, counts)]], np.repeat(np.arange(len(starts)), counts)
         done = []
         while len(ids):
             pair = ids[:-1] * self.size + ids[1:]
@@ -208,7 +203,7 @@ def _count(vocabulary):
                 index, _, counts = _distinct(data, starts, ends)
                 lengths = (ends - starts)[index]
                 cuts = np.r_[0, np.cumsum(lengths)].astype(np.int32)
-                words = pa.Array.from_buffers(pa.binary(), len(index), [None, pa.py_buffer(cuts), pa.py_buffer(data[_ragged(starts[index], lengths)])])
+                words = pa.Array.from_buffers(pa.binary(), len(index), [None, pa.py_buffer(cuts), pa.py_buffer(data[ragged(starts[index], lengths)])])
                 held.append(pa.table({"word": words, "n": counts}))
             if held:
                 summed = pa.concat_tables(held).group_by("word").aggregate([("n", "sum")]).select(["word", "n_sum"])
@@ -232,7 +227,7 @@ def _encode(vocabulary, lexicon, name: str):
                 at[new] = len(known) + (np.cumsum(merged_counts) - merged_counts)[inverse]
                 special = np.flatnonzero(added >= 0)
                 counts[special], at[special] = 1, len(known) + len(merged) + np.arange(len(special))
-                ids = np.concatenate([known, merged, added[special]]).astype("<u4")[_ragged(at, counts)]
+                ids = np.concatenate([known, merged, added[special]]).astype("<u4")[ragged(at, counts)]
                 cuts = (4 * np.r_[0, np.cumsum(counts)][first]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(cuts), pa.py_buffer(ids)])], ["doc_id", "ids"])
     return run
@@ -246,7 +241,7 @@ def _decode(vocabulary):
             texts = []
             for packed in batch.column(1):
                 ids = np.frombuffer(packed.as_buffer() if packed.is_valid else b"", "<u4")
-                texts.append(vocabulary.value.bytes[_ragged(at[ids], lengths[ids])].tobytes().decode(errors="replace"))
+                texts.append(vocabulary.value.bytes[ragged(at[ids], lengths[ids])].tobytes().decode(errors="replace"))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
     return run
 

@@ -49,6 +49,11 @@ def split(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tupl
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
+def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Positions start, start + 1, ... of each stretch, one after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (an invertible mix)."""
     x = x ^ (x >> np.uint64(30))
