@@ -119,23 +119,26 @@ def _kind(value: Column, before: Column) -> Column:
     return kind.otherwise("secret")
 
 
-def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
+def replace_private_data(documents: DataFrame, key: str, keep: bool = False) -> DataFrame:
     """Each text with its personal data and secrets replaced: doc_id, text and n_replaced.
 
     key: the secret that surrogates follow from; the same key and values give the same ones.
+    keep: return all columns of the documents, with the new text, in place of these three.
     Reads doc_id and text; other columns are ignored and each row stands for itself, a null
     doc_id included. A null text stays null; a text without such data stays as it is.
     """
     checkpoint_root(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rest = F.struct(*[F.col(c) for c in documents.columns if keep and c != "text"] or [F.lit(0)])
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), rest.alias("rest"))
     # Cheap tests first: most texts hold nothing that the search could find.
     hint = reduce(Column.__or__, [F.col("text").contains(t) for t in TITLES], F.col("text").rlike("[0-9@=:]"))
     held = F.coalesce(hint & F.col("text").rlike(ANY), F.lit(False))
-    gaps = texts.where(held).select("doc_id", F.uuid(F.lit(7)).alias("row"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"), F.split("text", ANY, -1).alias("gaps"))
-    pieces = gaps.select("doc_id", "row", "gaps", F.transform("values", lambda v, i: F.struct(_kind(v, F.right(F.get("gaps", i), F.lit(12))).alias("kind"), v.alias("value"))).alias("values")).checkpoint()
+    gaps = texts.where(held).select("doc_id", "rest", F.uuid().alias("row"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"), F.split("text", ANY, -1).alias("gaps"))
+    pieces = gaps.select("doc_id", "rest", "row", "gaps", F.transform("values", lambda v, i: F.struct(_kind(v, F.right(F.get("gaps", i), F.lit(12))).alias("kind"), v.alias("value"))).alias("values")).checkpoint()
     single = pieces.select("row", F.posexplode("values").alias("at", "v")).select("row", "at", "v.*")
     named = _surrogates(single.select("kind", "value").distinct().checkpoint(), key)
     filled = single.join(named, ["kind", "value"]).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("filled"))
     joined = F.zip_with("gaps", "filled.surrogate", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    replaced = pieces.join(filled, "row").select("doc_id", F.array_join(joined, "").alias("text"), F.size("filled").cast("bigint").alias("n_replaced"))
-    return texts.where(~held).select("doc_id", "text", F.lit(0).cast("bigint").alias("n_replaced")).union(replaced)
+    replaced = pieces.join(filled, "row").select("doc_id", "rest", F.array_join(joined, "").alias("text"), F.size("filled").cast("bigint").alias("n_replaced"))
+    done = texts.where(~held).select("doc_id", "rest", "text", F.lit(0).cast("bigint").alias("n_replaced")).union(replaced)
+    return done.select("rest.*", "text") if keep else done.drop("rest")
