@@ -20,6 +20,8 @@ from starmart.config import checkpoint_root
 
 #: Words in the runs that are joined; windows of fewer words are one run.
 RUN_WORDS = 3
+#: Windows up to this number (about 40 bytes each) are sent to all tasks; more are joined by a shuffle.
+BROADCAST_WINDOWS = 1_000_000
 #: Java expression for what separates words: all of ASCII but letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -65,9 +67,13 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = 10) -
         rarest = (runs.join(counts, "run", "left").groupBy("window", "length")  # a window with a run that no document holds can't occur
                   .agg(F.min_by(F.struct("run", "offset", "items"), F.struct(F.coalesce("n", F.lit(0)), "offset")).alias("r"), F.count("n").alias("known"), F.count("*").alias("all"))
                   .where("known = all").select("window", "length", "r.*").checkpoint())
+        places = rarest.select("run", "offset", "length", F.xxhash64("window").alias("id"))
+        if rarest.count() <= BROADCAST_WINDOWS:
+            places = F.broadcast(places)
         found = (split_texts.select("doc_id", F.size("words").alias("n_words"), F.posexplode(_runs(F.col("words"), run)).alias("place", "run"))
-                 .join(rarest, "run").withColumn("start", F.col("place") - F.col("offset")).where("start >= 0 and start + length <= n_words"))
-        parts.append(found.select("doc_id", F.struct("start", "window", "items").alias("hit")))
+                 .join(places, "run").withColumn("start", F.col("place") - F.col("offset")).where("start >= 0 and start + length <= n_words"))
+        parts.append(found.select("doc_id", "start", "id").join(rarest.select(F.xxhash64("window").alias("id"), "window", "items"), "id")
+                     .select("doc_id", F.struct("start", "window", "items").alias("hit")))
     if not parts:
         parts = [texts.where("false").select("doc_id", F.expr("named_struct('start', 0, 'window', array(''), 'items', array(''))").alias("hit"))]
     candidates = reduce(DataFrame.union, parts).groupBy("doc_id").agg(F.collect_list("hit").alias("hits"))
