@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.words import NOT_SPACE, Spans, mix, pieces, shingles, split
@@ -112,9 +112,8 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     anchors = known.mapInArrow(_sketch(size), "doc_id bigint, cell bigint")
     repeated = anchors.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     marked = anchors.join(repeated, "cell").groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
-    windows = (texts.join(marked, "doc_id").mapInArrow(_candidates(size), "h1 bigint, h2 bigint, doc_id bigint, start bigint")
-               .repartition("h1", "h2"))  # dealt once, for the grouping and the join after it
-    first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    covered = (windows.join(first, ["h1", "h2"]).where("doc_id > first")
+    windows = texts.join(marked, "doc_id").mapInArrow(_candidates(size), "h1 bigint, h2 bigint, doc_id bigint, start bigint")
+    equal = Window.partitionBy("h1", "h2").orderBy("doc_id")
+    covered = (windows.withColumn("first", F.first("doc_id").over(equal)).where("doc_id > first")
                .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
     return texts.join(covered, "doc_id", "left").mapInArrow(_remove(size), "doc_id bigint, n_words bigint, n_removed bigint, kept string")
