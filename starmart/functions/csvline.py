@@ -1,9 +1,8 @@
 """Splitting and typing raw CSV report lines with built-in expressions.
 
-A comma separates fields only outside double quotes, that is, when an even
-number of quotes precedes it.  Java regular expressions cannot look behind
-without bound, so the line is reversed, split where an even number of quotes
-*follows* the comma, and each piece is reversed back.
+A comma separates fields only outside double quotes. The expression that takes
+one field after the other never goes back over what it has passed, so a line's
+cost grows with its length alone, however many quotes it holds.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ from pyspark.sql import functions as F
 
 from starmart.schemas import REPORT_FIELDS, REPORT_HEADER
 
-# A comma followed by an even number of double quotes up to the end of the text.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A comma and the field after it; a quote that nothing closes runs to the end of the text.
+_FIELD = r',([^,"]*+(?:"[^"]*+(?:"|\z)[^,"]*+)*+)'
 _QUOTED = r'(?s)^".*"\z'
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER = r"^-?[0-9]+$"
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER = r"^-?[0-9]+\z"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def clean_line(line) -> Column:
@@ -32,8 +31,7 @@ def split_fields(line: Column) -> Column:
 
     Lines without a double quote, the common case, take a plain comma split.
     """
-    pieces = F.split(F.reverse(line), _COMMA_OUTSIDE_QUOTES, -1)
-    fields = F.reverse(F.transform(pieces, lambda p: F.reverse(p)))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     quoted = F.transform(
         fields,
         lambda f: F.when(

@@ -24,21 +24,27 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first_by_uuid(common.series(spark, data_dir), 5, descending=False)
 
 
-def country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the most frequent country, matched exactly."""
-    return common.rows_of_most_frequent_country(common.series(spark, data_dir)).select(*SERIES_COLUMNS)
+def _rows_of(series: DataFrame, country: str | None) -> DataFrame:
+    if country is None:
+        return common.rows_of_most_frequent_country(series)
+    return series.where(F.col("country") == country)
 
 
-def country_tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last five rows by uuid of the most frequent country, in ascending order."""
-    rows = common.rows_of_most_frequent_country(common.series(spark, data_dir))
+def country_rows(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
+    """Every row of one country, matched exactly; by default the most frequent one."""
+    return _rows_of(common.series(spark, data_dir), country).select(*SERIES_COLUMNS)
+
+
+def country_tail_rows(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
+    """The last five rows by uuid of one country (by default the most frequent), in ascending order."""
+    rows = _rows_of(common.series(spark, data_dir), country)
     return _first_by_uuid(rows, 5, descending=True)
 
 
-def lookup_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup rows at zero-based stored positions 50 through 99."""
+def lookup_slice(spark: SparkSession, data_dir: str, start: int = 50, end: int = 100) -> DataFrame:
+    """Lookup rows at zero-based stored positions ``start`` up to, but without, ``end``."""
     pos = ordering.stored_positions(read_stored_order(spark, data_dir, "country_facts"))
-    return (pos.where((F.col("position") >= 50) & (F.col("position") < 100))
+    return (pos.where((F.col("position") >= start) & (F.col("position") < end))
             .select(F.col("position").cast("int").alias("position"), *LOOKUP_COLUMNS))
 
 
