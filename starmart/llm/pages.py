@@ -27,7 +27,7 @@ BLOCKS = frozenset("address article aside blockquote body button center dd detai
 #: What a start tag ends when it stands open in the same list, table or block.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("ul ol menu dl table".split())
-#: Weight of the tag and names against one unit for each other feature, and the pseudo-count of the tables.
+#: Added to every count of the tables, so that nothing unseen is impossible.
 PSEUDO = 0.3
 
 

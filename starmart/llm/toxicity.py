@@ -1,8 +1,7 @@
 """Score texts for toxicity by their nearest labelled examples.
 
 Texts are compared by TF-IDF cosine over terms: words and word beginnings, so that
-inflected forms meet. Only terms that labelled toxic texts use markedly more often
-than others are kept; without them, a long text's subject would outweigh an insult.
+inflected forms meet. Only terms that stand mostly in texts labelled toxic are kept; without them, a long text's subject would outweigh an insult.
 
 The examples' vectors form an inverted index in blocks. For each term a block keeps
 the greatest weight, which bounds the cosine of all its examples; blocks are read
@@ -28,8 +27,6 @@ STEMS = (4, 5, 6)
 BLOCK = 64
 #: Chi-square from which a term's link with toxic examples is held to be no accident.
 LEAST_CHI_SQUARE = 60.0
-#: How much more often than other texts toxic ones must hold a term.
-LEAST_LIFT = 5
 #: Weight of the background share in each vote, as of an example at cosine 1.
 BACKGROUND_VOTE = 0.5
 
@@ -135,7 +132,7 @@ def fit(documents: DataFrame, labels: DataFrame, examples: int = 20_000, terms:
     a, b = F.col("toxic"), F.col("texts")
     chi_square = total * F.pow(a * F.lit(total) - b * F.lit(bad), F.lit(2)) / (b * F.lit(float(bad)) * (total - b + 0.5) * F.lit(max(1.0, total - bad)))
     linked = (known.mapInArrow(_count_terms, "term bigint, texts bigint, toxic bigint").groupBy("term").agg(F.sum("texts").cast("double").alias("texts"), F.sum("toxic").cast("double").alias("toxic"))
-              .where(a * F.lit(total) > LEAST_LIFT * b * F.lit(bad)).withColumn("link", chi_square).where(F.col("link") >= LEAST_CHI_SQUARE)
+              .where(2 * a > b).withColumn("link", chi_square).where(F.col("link") >= LEAST_CHI_SQUARE)
               .orderBy(F.desc("link"), "term").limit(terms).select("term", "texts").collect()) if bad else []
     linked = sorted((np.int64(r.term).view(np.uint64), r.texts) for r in linked)
     hashes, counts = np.array([t for t, _ in linked], np.uint64), np.array([n for _, n in linked], float)

@@ -38,9 +38,9 @@ def documents(spark, texts):
 
 def test_repeated_passages_go(documents, texts):
     size, first, expected = 50, {}, {}
-    for i, text in sorted(texts.items()):
-        for k in range(len(words(text)) - size + 1):
-            first.setdefault(tuple(words(text)[k : k + size]), i)
+    for i, w in sorted((i, words(t)) for i, t in texts.items()):
+        for k in range(len(w) - size + 1):
+            first.setdefault(tuple(w[k : k + size]), i)
     for i, text in texts.items():
         w = words(text)
         covered = {k + j for k in range(len(w) - size + 1) if first[tuple(w[k : k + size])] < i for j in range(size)}
@@ -52,7 +52,8 @@ def test_repeated_passages_go(documents, texts):
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_copies_form_groups(documents, texts, size):
     lower = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in words(t)]
-    sets = {i: {tuple(lower(t)[k : k + size]) for k in range(max(len(words(t)) - size + 1, min(1, len(words(t)))))} for i, t in texts.items()}
+    runs = lambda w: {tuple(w[k : k + size]) for k in range(max(len(w) - size + 1, min(1, len(w))))}
+    sets = {i: runs(lower(t)) for i, t in texts.items()}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
