@@ -96,6 +96,12 @@ def _links(percent: int):
                 label, ids = label.to_numpy(), ids.to_numpy()
                 near = (100 * (common + 1) >= percent * (sizes[:, None] + sizes - common - 1)) & (label[:, None] < label)
                 x, y = np.nonzero(near)
+                # The closest pair joins two components; more of their links would tell nothing new.
+                order = np.lexsort((-common[x, y] / (sizes[x] + sizes[y]), label[y], label[x]))
+                x, y = x[order], y[order]
+                new = np.ones(len(x), bool)
+                new[1:] = (label[x[1:]] != label[x[:-1]]) | (label[y[1:]] != label[y[:-1]])
+                x, y = x[new], y[new]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[x]), pa.array(ids[y])], ["a", "b"])
     return run
 
