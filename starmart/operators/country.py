@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import keys
-from starmart.operators.peaks import period_totals
+from starmart.operators.peaks import peak_per_location, period_totals, total_per_country
 from starmart.operators.series import located_rows
-from starmart.schemas import MEASURES
+from starmart.schemas import MEASURES, PLACE
 
 
 def daily_totals(counting: DataFrame) -> DataFrame:
@@ -59,10 +59,11 @@ def first_case_dates(series: DataFrame) -> DataFrame:
                     (-F.col("_f._neg")).cast("int").alias("first_confirmed"))
 
 
-def monthly_peaks(series: DataFrame) -> DataFrame:
-    """Per country and two-digit month label, each measure's largest value on its own."""
+def monthly_peaks(series: DataFrame, by_year: bool = False) -> DataFrame:
+    """Per country and month, each measure's largest value on its own; months are ``MM``, or ``yyyy-MM`` with ``by_year``."""
+    label = keys.period_label if by_year else keys.month_label
     rows = series.where(F.col("country").isNotNull() & F.col("date").isNotNull())
-    return (rows.groupBy("country", keys.month_label("date").alias("month"))
+    return (rows.groupBy("country", label("date").alias("month"))
             .agg(*[F.max(m).alias(f"max_{m}") for m in ("confirmed", "deaths", "recovered")]))
 
 
@@ -102,3 +103,34 @@ def monthly_pivot(series: DataFrame, months: list[str]) -> DataFrame:
     t = period_totals(inside, "month")
     wide = t.groupBy("country").pivot("_period", months).agg(F.first("total"))
     return wide.select("country", *[F.col(m).alias("m" + m.replace("-", "_")) for m in months])
+
+
+def region_shares(series: DataFrame) -> DataFrame:
+    """Each country's share of its health region's summed location peaks; regions compare without case and edge spaces."""
+    region = F.lower(F.trim("who_region"))
+    peaks = peak_per_location(series.withColumn("who_region", region), place=["who_region"] + PLACE)
+    totals = total_per_country(peaks, by=("who_region", "country"))
+    # One row per country remains, so a region's window is small.
+    whole = F.sum("total_confirmed").over(Window.partitionBy("who_region"))
+    return totals.withColumn("region_total", whole).withColumn(
+        "share", F.when(F.col("region_total") != 0, F.col("total_confirmed") / F.col("region_total")))
+
+
+def first_waves(new_cases: DataFrame, quiet_days: int = 14) -> DataFrame:
+    """Each country's first outbreak wave, from its locations' ``new_confirmed``.
+
+    A case day is one with a positive sum. The wave ends on the first case day that no
+    other follows within ``quiet_days``. Windows hold one row per day of a country.
+    """
+    daily = new_cases.groupBy("country", "day").agg(F.sum("new_confirmed").alias("_new"))
+    case_day = F.when(F.col("_new") > 0, F.col("day"))
+    whole = Window.partitionBy("country")
+    after = whole.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    ends = F.coalesce(F.datediff(F.col("_next"), "day") > quiet_days, F.lit(True))
+    wave = (daily.withColumns({"_next": F.min(case_day).over(after), "wave_start": F.min(case_day).over(whole)})
+            .withColumn("wave_end", F.min(F.when(ends, case_day)).over(whole))
+            .where(F.col("day").between(F.col("wave_start"), F.col("wave_end"))))
+    largest = F.max(F.struct(F.col("_new"), (-F.unix_date("day")).alias("_earlier"), F.col("day"))).alias("_peak")
+    return (wave.groupBy("country", "wave_start", "wave_end").agg(largest, F.sum("_new").alias("new_cases"))
+            .select("country", "wave_start", "wave_end", F.col("_peak.day").alias("peak_day"),
+                    F.col("_peak._new").alias("peak_new_cases"), "new_cases"))

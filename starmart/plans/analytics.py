@@ -33,16 +33,17 @@ def monthly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_ops.monthly_peaks(common.series(spark, data_dir))
 
 
-def country_monthly_trend_for(series_df: DataFrame, country) -> DataFrame:
+def country_monthly_trend_for(series_df: DataFrame, country, by_year: bool = False) -> DataFrame:
     """One country's monthly peaks in month order; ``country`` is a name or a one-row frame.
 
-    At most twelve rows remain, so ordering them for the chart's axis is free.
+    ``by_year`` keeps the months of different years apart. One row a month remains, so
+    ordering them for the chart's axis is free.
     """
     if isinstance(country, str):
         rows = series_df.where(F.col("country") == country)
     else:
         rows = series_df.join(country, "country", "left_semi")
-    return country_ops.monthly_peaks(rows).drop("country").orderBy("month")
+    return country_ops.monthly_peaks(rows, by_year).drop("country").orderBy("month")
 
 
 def country_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     Uses matched, conformed rows.  Null when fewer than two countries or a
     side is constant (``try_divide`` keeps ANSI mode from raising).
     """
-    conformed = common.conformed(spark, data_dir)
+    conformed = common.conformed_with_copies(spark, data_dir)
     y = (peaks.peak_per_location(conformed).groupBy("country")
          .agg(F.sum("peak_confirmed").cast("double").alias("y")))
     x = common.lookup(spark, data_dir).select(
@@ -155,3 +156,8 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return (s.groupBy("country")
             .agg(F.approx_count_distinct(F.struct("province", "lat_", "long_"), rsd=0.01)
                  .cast("double").alias("locations_approx")))
+
+
+def region_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's share of its health region's confirmed total."""
+    return country_ops.region_shares(common.series(spark, data_dir))

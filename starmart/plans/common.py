@@ -13,8 +13,10 @@ def series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "case_series")
 
 
-def series_one_per_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.one_per_uuid(series(spark, data_dir))
+def series_one_per_uuid(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per uuid, with all columns or only uuid and those named."""
+    rows = series(spark, data_dir)
+    return prepare.one_per_uuid(rows.select("uuid", *columns) if columns else rows)
 
 
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,11 @@ def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.conform(series_one_per_uuid(spark, data_dir), lookup(spark, data_dir))
 
 
+def conformed_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed rows without removing copies, which saves a shuffle where only distinct values or maxima count."""
+    return prepare.conform(series(spark, data_dir), lookup(spark, data_dir))
+
+
 def most_frequent_country(series_df: DataFrame) -> DataFrame:
     """One-row frame with the most frequent non-null country, ties to the smallest."""
     counts = series_df.where(F.col("country").isNotNull()).groupBy("country").count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +74,13 @@ def monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location-days reported under more than one uuid."""
-    return series_ops.resent_observations(common.series_one_per_uuid(spark, data_dir))
+    return series_ops.resent_observations(common.series_one_per_uuid(
+        spark, data_dir, "country", "province", "lat_", "long_", "date", "confirmed", "reported_at"))
 
 
 def arrival_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows by whole days between observation day and arrival day."""
-    s = common.series_one_per_uuid(spark, data_dir).where(F.col("date").isNotNull())
+    s = common.series_one_per_uuid(spark, data_dir, "date", "reported_at").where(F.col("date").isNotNull())
     delay = F.datediff(keys.calendar_day("reported_at"), keys.calendar_day("date"))
     return s.groupBy(delay.cast("int").alias("delay_days")).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -104,7 +107,7 @@ def doubling_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's confirmed total for the next fourteen days, from its recent pace."""
-    return forecast.forecast(_counting(spark, data_dir), horizon=14, window=7)
+    return forecast.forecast(_counting(spark, data_dir), horizon=14)
 
 
 def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +123,17 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much downward revisions inflate each country's summed location peaks."""
     return isotonic.revision_impact(isotonic.monotone_repair(_counting(spark, data_dir)))
+
+
+def first_wave_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, start, end, peak day and size of its first outbreak wave."""
+    return country_ops.first_waves(series_ops.daily_new(_counting(spark, data_dir)))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of each location's last fourteen days beside what was reported; logs both mean absolute errors."""
+    tested = forecast.backtest(_counting(spark, data_dir))
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("actual"))).alias(c)
+    errors = tested.agg(error("forecast"), error("naive")).first()
+    logging.getLogger(__name__).warning("mean absolute error: forecast %s, naive %s", errors.forecast, errors.naive)
+    return tested

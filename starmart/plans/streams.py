@@ -1,8 +1,8 @@
 """Streaming jobs over the source tables, each run until its input is consumed.
 
 Progress folders and outputs live under the storage root, one set per input
-path, so a rerun over the same input resumes (and finds nothing new) while a
-different input starts afresh.
+version, so a rerun over the same input resumes (and finds nothing new) while a
+different or replaced input starts afresh.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from starmart.tables import read_table, table_path
 
 # Bumped whenever a job's state or output layout changes, so that progress
 # folders written by an older layout are never resumed by a newer one.
-STATE_LAYOUT = "1"
+STATE_LAYOUT = "2"
 
 
 def _place(spark: SparkSession, name: str, *inputs: str) -> tuple[str, str]:
-    tag = tables.source_tag(STATE_LAYOUT, *inputs)
+    tag = tables.source_tag(STATE_LAYOUT, *(tables.file_version(spark, i) for i in inputs))
     out = f"{config.storage_root(spark)}/streams/{name}-{tag}"
     return out, config.stream_checkpoint(spark, f"{name}-{tag}")
 
@@ -40,8 +40,8 @@ def stream_latest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     src = table_path(data_dir, "case_series")
     out, cp = _place(spark, "latest_per_location", src)
     state = jobs.latest_state(tables.table_file_stream(spark, src, CASE_SERIES, 1))
-    jobs.run(jobs.upsert_stream(state, out, "_loc"), cp)
-    return jobs.current_latest(spark, out)
+    jobs.run(jobs.append_stream(state, out), cp)
+    return tables.read_newest(spark, out, "_loc", state.schema).drop("_loc")
 
 
 def stream_daily_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,18 +49,15 @@ def stream_daily_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     src = table_path(data_dir, "case_series")
     out, cp = _place(spark, "daily_report_counts", src)
     counts = jobs.daily_counts_state(tables.table_file_stream(spark, src, CASE_SERIES, 1))
-    jobs.run(jobs.upsert_stream(counts, out, "day"), cp)
-    return tables.read_current(spark, out)
+    jobs.run(jobs.append_stream(counts, out), cp)
+    return tables.read_newest(spark, out, "day", counts.schema)
 
 
 def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed continuously to the landed series."""
-    series_src = table_path(data_dir, "case_series")
     src = table_path(data_dir, "series_updates")
-    out, cp = _place(spark, "apply_updates", series_src, src)
-    base = read_table(spark, data_dir, "case_series")
-    if not tables.path_exists(spark, out):
-        jobs.seed_merged_table(base, out)
+    out, cp = _place(spark, "apply_updates", src)
     winners = jobs.winner_state(tables.table_file_stream(spark, src, SERIES_UPDATES, 1))
-    jobs.run(jobs.apply_changes_stream(winners, base, out), cp)
-    return jobs.merged_rows(spark, out)
+    jobs.run(jobs.append_stream(winners, out), cp)
+    newest = tables.read_newest(spark, out, "uuid", winners.schema)
+    return jobs.merged_rows(read_table(spark, data_dir, "case_series"), newest)

@@ -9,7 +9,8 @@ from starmart import config
 from starmart.functions import keys
 from starmart.operators import graph, peaks, prepare, star
 from starmart.plans import common
-from starmart.schemas import MEASURES, SERIES_COLUMNS
+from starmart.schemas import DIMENSIONS, MEASURES, SERIES_COLUMNS
+from starmart.sources import lake
 
 
 def nonzero_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,27 +20,27 @@ def nonzero_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text date key and integer date parts of each uuid's observation time."""
-    s = common.series_one_per_uuid(spark, data_dir)
+    s = common.series_one_per_uuid(spark, data_dir, "date")
     return prepare.with_date_keys(s).select("uuid", "date_id", "year", "month", "day")
 
 
 def location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region key and location key of each uuid, collisions included."""
-    s = common.series_one_per_uuid(spark, data_dir)
+    s = common.series_one_per_uuid(spark, data_dir, "who_region", "country", "lat_", "long_")
     return prepare.with_location_keys(s).select("uuid", "who_id", "pop_loc_id")
 
 
 def enrich_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continent and 2020 population text of each uuid whose country matches exactly."""
-    s = common.series_one_per_uuid(spark, data_dir).select("uuid", "country")
+    s = common.series_one_per_uuid(spark, data_dir, "country")
     return (prepare.enrich_population(s, common.lookup(spark, data_dir))
             .select("uuid", "country", "continent", "population_2020"))
 
 
 def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country values of filtered rows that the exact lookup join loses, with row counts."""
-    kept = prepare.filter_nonzero(common.series_one_per_uuid(spark, data_dir))
-    lost = prepare.unmatched_rows(kept.select("uuid", "country"), common.lookup(spark, data_dir))
+    kept = prepare.filter_nonzero(common.series(spark, data_dir)).select("uuid", "country").distinct()
+    lost = prepare.unmatched_rows(kept, common.lookup(spark, data_dir))
     return lost.groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -49,29 +50,9 @@ def conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star.build_star(common.conformed(spark, data_dir))
-
-
-def _shared_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conformed rows written once to the checkpoint folder.
-
-    Queries that join several star tables would otherwise scan, deduplicate
-    and join the source once per table; each table projects different
-    columns, so Spark cannot reuse one exchange for all of them.
-    """
-    config.checkpoint_root(spark)
-    return common.conformed(spark, data_dir).checkpoint()
-
-
-def _shared_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star.build_star(_shared_conformed(spark, data_dir))
-
-
-def _star_and_sizes(spark: SparkSession, data_dir: str):
-    """Star tables over shared conformed rows, the broadcast limit and estimated dimension sizes."""
-    conformed = _shared_conformed(spark, data_dir)
-    return (star.build_star(conformed), star.BROADCAST_DIMENSION_ROWS,
-            star.dimension_sizes(conformed))
+    """The star tables; only the fact needs one row per uuid."""
+    tables = star.build_star(common.conformed_with_copies(spark, data_dir))
+    return tables | {"fact_covid": star.fact_table(common.conformed(spark, data_dir))}
 
 
 def fact_covid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,36 +82,42 @@ def dim_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to all four dimensions with the warehouse's key semantics."""
-    return star.star_join(*_star_and_sizes(spark, data_dir))
+    tables = _star(spark, data_dir)
+    for name in DIMENSIONS:
+        # Read back, a dimension has its real size, by which Spark chooses the join.
+        path = lake.write_lake(tables[name], config.lake_path(spark, "dimensions", name))
+        tables[name] = lake.read_lake(spark, path, tables[name].schema)
+    return star.star_join(tables)
+
+
+def _location_peaks(spark: SparkSession, data_dir: str, measures: list[str], *keys: str) -> DataFrame:
+    return star.location_peaks(star.build_star(common.conformed_with_copies(spark, data_dir)), measures, *keys)
 
 
 def compare_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, summed location peaks through the fact-to-location join."""
-    j = star.facts_by_location(*_star_and_sizes(spark, data_dir))
-    pk = peaks.peak_per_location(j)
-    return peaks.total_per_country(pk)
+    return peaks.total_per_country(peaks.peak_per_location(_location_peaks(spark, data_dir, ["confirmed"])))
 
 
 def spread_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and location of the fact-to-location join, the four largest measures."""
-    j = star.facts_by_location(*_star_and_sizes(spark, data_dir))
-    return (j.groupBy("date_id", "country", "lat_", "long_")
+    return (_location_peaks(spark, data_dir, MEASURES, "date_id").groupBy("date_id", "country", "lat_", "long_")
             .agg(*[F.max(m).alias(m) for m in MEASURES]))
 
 
 def location_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that stand for more than one row in their dimension."""
-    return star.key_collisions(_shared_star(spark, data_dir))
+    return star.key_collisions(_star(spark, data_dir))
 
 
 def hashed_location_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A collision-free key per distinct (country, lat_, long_) of the conformed rows."""
-    places = common.conformed(spark, data_dir).select("country", "lat_", "long_").distinct()
+    places = common.conformed_with_copies(spark, data_dir).select("country", "lat_", "long_").distinct()
     return places.withColumn("loc_key", keys.hashed_key("country", "lat_", "long_"))
 
 
 def collision_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries the location key mixes together, as connected components."""
-    c = common.conformed(spark, data_dir).select("country", "pop_loc_id")
+    c = common.conformed_with_copies(spark, data_dir).select("country", "pop_loc_id").distinct()
     edges = c.where(F.col("pop_loc_id").isNotNull())
     return graph.components(c, edges, node="country", link="pop_loc_id")

@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions import hashed_key, keys
 from starmart.operators import changes, prepare, reports
-from starmart.schemas import CHANGEABLE, LOCATION, MEASURES, REPORT_ROW, SERIES_COLUMNS
+from starmart.schemas import CHANGEABLE, LOCATION, MEASURES, REPORT_ROW
 from starmart.streaming import tables
 
-DEFAULT_BUCKETS = 16
-
 
 def run(query_builder, checkpoint: str, available_now: bool = True):
     """Start a prepared ``DataStreamWriter`` with its progress folder and wait for it."""
@@ -67,18 +65,16 @@ def latest_state(stream: DataFrame) -> DataFrame:
                          ["day", "uuid"] + MEASURES + ["reported_at"]])
 
 
-def upsert_stream(state: DataFrame, target: str, key: str, buckets: int = DEFAULT_BUCKETS,
-                  deleted: str | None = None):
-    """Writer that upserts each batch of changed state rows into a bucketed table."""
+def append_stream(state: DataFrame, target: str):
+    """Writer that appends each batch of changed state rows; ``tables.read_newest`` reads the current ones.
+
+    A batch that is run again after a stop replaces what it wrote before.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch, target, key, buckets, deleted)
+        tables.append_batch(batch, target, batch_id)
     return state.writeStream.outputMode("update").foreachBatch(write)
 
 
-def current_latest(spark: SparkSession, target: str) -> DataFrame:
-    return tables.read_current(spark, target).drop("_loc")
-
-
 # ---- per-day counts ---------------------------------------------------------
 
 def daily_counts_state(stream: DataFrame) -> DataFrame:
@@ -109,33 +105,6 @@ def winner_state(stream: DataFrame) -> DataFrame:
     return best.select("uuid", *[F.col(f"_w.{c}").alias(c) for c in w])
 
 
-def seed_merged_table(base: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the series (one row per uuid) as the first version of the merged table."""
-    rows = prepare.one_per_uuid(base).select(*SERIES_COLUMNS)
-    tables.write_buckets(rows.withColumns({tables.BUCKET: tables.bucket_of("uuid", buckets),
-                                           tables.DELETED: F.lit(False)}), target)
-
-
-def apply_changes_stream(winners: DataFrame, base: DataFrame, target: str,
-                         buckets: int = DEFAULT_BUCKETS):
-    """Writer that merges each batch of winning changes into the merged table.
-
-    Arrival times come from ``base``; a delete leaves a tombstone, so a later
-    winning update can bring the row back with its original arrival time.
-    """
-    arrivals = prepare.one_per_uuid(base).select("uuid", "reported_at")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(arrivals, "uuid", "left").select(
-            *SERIES_COLUMNS, (F.col("change") == "delete").alias("_is_delete"))
-        tables.upsert(rows, target, "uuid", buckets, deleted="_is_delete")
-    return winners.writeStream.outputMode("update").foreachBatch(write)
-
-
-def merged_rows(spark: SparkSession, target: str) -> DataFrame:
-    return tables.read_current(spark, target).select(*SERIES_COLUMNS)
-
-
-def batch_merge(series: DataFrame, updates: DataFrame) -> DataFrame:
-    """The batch form of the same merge, for comparison."""
-    return changes.apply_changes(prepare.one_per_uuid(series), changes.winning_changes(updates))
+def merged_rows(base: DataFrame, winners: DataFrame) -> DataFrame:
+    """The series (``base``) with the winning changes applied."""
+    return changes.apply_changes(prepare.one_per_uuid(base), winners)

@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "_bucket"
-DELETED = "_deleted"
-
 
 def arriving_files(spark: SparkSession, folder: str, schema: T.StructType,
                    pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -62,6 +59,13 @@ def source_tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """A table's path, size and time, which tell a replaced table from the earlier one."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{path}|{fs.getContentSummary(p).getLength()}|{fs.getFileStatus(p).getModificationTime()}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -69,60 +73,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def write_buckets(df: DataFrame, target: str) -> None:
-    """Replace only the bucket partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-
-
-def upsert(updates: DataFrame, target: str, key: str, buckets: int,
-           deleted: str | None = None) -> None:
-    """Upsert ``updates`` (one row per ``key``) into the bucketed table at ``target``.
-
-    Rows of touched buckets whose key is not updated are kept; updated keys
-    take the new row.  With ``deleted``, rows flagged so stay as tombstones
-    (filtered by ``read_current``), which keeps a bucket present even when
-    every row in it is deleted.  Applying the same updates twice gives the
-    same table.
-    """
-    spark = updates.sparkSession
-    new = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    new = new.withColumn(DELETED, F.col(deleted) if deleted else F.lit(False))
-    if deleted:
-        new = new.drop(deleted)
-    # The batch is read twice (touched buckets, then the rewrite); keep it once.
-    new = new.persist()
-    try:
-        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        out = new
-        if path_exists(spark, target):
-            current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-            keep = current.join(new.select(key), key, "left_anti")
-            out = keep.unionByName(new.select(*current.columns))
-        write_buckets(out, target)
-    finally:
-        new.unpersist()
-
-
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The live rows of a bucketed table, without tombstones or the bucket column."""
-    return spark.read.parquet(target).where(~F.col(DELETED)).drop(BUCKET, DELETED)
-
-
 def append_batch(df: DataFrame, target: str, batch_id: int) -> None:
     """Write one micro-batch as partition ``batch=<id>``, replacing it on replay."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
 
 
-def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """All batches written by ``append_batch``; an empty frame before the first one."""
+def _batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(target).drop("batch")
+    return spark.read.schema(schema).parquet(target)
+
+
+def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """All batches written by ``append_batch``; an empty frame before the first one."""
+    return _batches(spark, target, schema).drop("batch")
+
+
+def read_newest(spark: SparkSession, target: str, key: str, schema: T.StructType) -> DataFrame:
+    """Of every ``key``, the row of the latest batch that ``append_batch`` wrote."""
+    rest = [f.name for f in schema.fields if f.name != key]
+    newest = F.max_by(F.struct(*rest), "batch").alias("_newest")
+    return _batches(spark, target, schema).groupBy(key).agg(newest).select(key, "_newest.*")

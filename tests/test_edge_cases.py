@@ -77,7 +77,7 @@ def test_dimension_sizes_and_star_multiplication(series, lookup):
     sizes = {n: tables[n].count() for n in ("dim_date", "dim_who_region", "dim_location",
                                              "dim_population")}
     assert sizes == {"dim_date": 4, "dim_who_region": 4, "dim_location": 5, "dim_population": 5}
-    joined = star.facts_by_location(tables)
+    joined = tables["fact_covid"].join(tables["dim_location"], "pop_loc_id")
     per_fact = {r.uuid: r["count"] for r in joined.groupBy("uuid").count().collect()}
     assert per_fact == {2: 2, 3: 2, 4: 1, 5: 2, 8: 1, 11: 2}
 
@@ -133,10 +133,14 @@ def test_unmatched_rows_include_null_country(series, lookup):
     assert _ids(lost) == [2, 10]
 
 
-def test_star_join_is_the_same_with_or_without_broadcast(series, lookup):
-    from tests.compare import rows_of
+def test_star_join_and_location_peaks_repeat_facts_of_colliding_keys(series, lookup):
     tables = star.build_star(prepare.conform(series, lookup))
-    small = star.star_join(tables)
-    shuffled = star.star_join(tables, max_broadcast_rows=0)
-    assert rows_of(small.collect()) == rows_of(shuffled.collect())
-    assert star.facts_by_location(tables, max_broadcast_rows=0).count() == 10
+    per_fact = {r.uuid: r["count"] for r in star.star_join(tables).groupBy("uuid").count().collect()}
+    assert per_fact == {2: 8, 3: 8, 4: 2, 5: 8, 8: 1, 11: 8}
+    largest = {(r.country, r.lat_): r.confirmed for r in star.location_peaks(tables, ["confirmed"]).collect()}
+    assert largest[("Borvia", 1.5)] == 15 and len(largest) == 4
+
+
+def test_monthly_trend_can_keep_years_apart(series):
+    rows = country_monthly_trend_for(series, "Borvia", by_year=True).collect()
+    assert [(r.month, r.max_confirmed) for r in rows] == [("2020-01", 10), ("2020-02", 8), ("2021-01", 9)]

@@ -210,3 +210,11 @@ def test_split_round_trips_random_csv_lines(spark):
     got = {r.i: list(r.f) for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
     for i, (line, fields) in enumerate(originals):
         assert got[i] == fields, line
+
+
+def test_inferred_report_columns_are_numeric(spark, storage, data_root):
+    d = f"{data_root}/odd"
+    got = ingest.read_reports_inferred(spark, d)
+    assert {dict(got.dtypes)[c] for c in ("Lat", "Long", "Confirmed", "Deaths")} <= {"int", "double"}
+    rows = ingest.report_rows_typed(spark, d).count() - ingest.rejected_report_lines(spark, d).count()
+    assert got.count() == rows

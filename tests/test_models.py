@@ -56,3 +56,10 @@ def test_clusters_separate_early_and_late_curves(spark):
            shapes.cluster_curves(shapes.curve_features(c), k=2).collect()}
     assert len({got[n] for n in early}) == 1 and len({got[n] for n in late}) == 1
     assert got["e0"] != got["l0"]
+
+
+def test_unknown_counts_do_not_lower_a_curve(spark):
+    values = [10 * i for i in range(21)]
+    values[10] = values[20] = None
+    curve = shapes.curve_features(_counting(spark, {"A": values})).first().curve
+    assert curve == sorted(curve) and curve[-1] == 1.0

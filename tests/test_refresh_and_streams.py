@@ -66,11 +66,13 @@ def test_latest_per_location_stream_resumes_and_matches_batch(spark, storage, da
     for k, part in enumerate(reversed(staged)):
         _deliver(part, inbox, f"b{k}")
         stream = tables.arriving_files(spark, str(inbox), CASE_SERIES, files_per_batch=1)
-        jobs.run(jobs.upsert_stream(jobs.latest_state(stream), out, "_loc"), cp)
+        state = jobs.latest_state(stream)
+        jobs.run(jobs.append_stream(state, out), cp)
     # A restart with nothing new changes nothing.
     stream = tables.arriving_files(spark, str(inbox), CASE_SERIES, files_per_batch=1)
-    jobs.run(jobs.upsert_stream(jobs.latest_state(stream), out, "_loc"), cp)
-    got = jobs.current_latest(spark, out)
+    state = jobs.latest_state(stream)
+    jobs.run(jobs.append_stream(state, out), cp)
+    got = tables.read_newest(spark, out, "_loc", state.schema)
     expected = series.latest_per_location(spark, d)
     assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
 
@@ -83,8 +85,9 @@ def test_daily_counts_stream_counts_each_row_once(spark, storage, data_root, tmp
     for k, part in enumerate(staged + staged[:1]):  # the first file arrives twice
         _deliver(part, inbox, f"b{k}")
         stream = tables.arriving_files(spark, str(inbox), CASE_SERIES, files_per_batch=1)
-        jobs.run(jobs.upsert_stream(jobs.daily_counts_state(stream), out, "day"), cp)
-    got = {r.day: (r.rows, r.locations) for r in tables.read_current(spark, out).collect()}
+        state = jobs.daily_counts_state(stream)
+        jobs.run(jobs.append_stream(state, out), cp)
+    got = {r.day: (r.rows, r.locations) for r in tables.read_newest(spark, out, "day", state.schema).collect()}
     dated = src.where(F.col("date").isNotNull()).withColumn("day", F.to_date("date"))
     exp_rows = {r.day: r.n for r in dated.groupBy("day").agg(F.countDistinct("uuid").alias("n")).collect()}
     loc = dated.where(F.col("country").isNotNull()).select(
@@ -100,16 +103,33 @@ def test_apply_updates_stream_equals_batch_merge(spark, storage, data_root, tmp_
     feed = spark.read.parquet(f"{d}/series_updates.parquet")
     staged, inbox = _inbox(spark, tmp_path, feed, 3, "change_id")
     out, cp = str(tmp_path / "merged"), str(tmp_path / "cp")
-    jobs.seed_merged_table(base, out)
     for k, part in enumerate([staged[2], staged[0], staged[1]]):
         _deliver(part, inbox, f"b{k}")
         stream = tables.arriving_files(spark, str(inbox), SERIES_UPDATES, files_per_batch=1)
-        jobs.run(jobs.apply_changes_stream(jobs.winner_state(stream), base, out), cp)
-    got = jobs.merged_rows(spark, out)
+        winners = jobs.winner_state(stream)
+        jobs.run(jobs.append_stream(winners, out), cp)
+    got = jobs.merged_rows(base, tables.read_newest(spark, out, "uuid", winners.schema))
     expected = ingest.merge_updates(base, feed)
     assert rows_of(got.collect()) == rows_of(expected.collect())
 
 
+def test_a_stop_after_a_write_loses_and_repeats_nothing(spark, storage, data_root, monkeypatch):
+    from starmart.plans import streams
+
+    d, append = f"{data_root}/odd", tables.append_batch
+
+    def stop(df, target, batch_id):
+        append(df.limit(3), target, batch_id)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(tables, "append_batch", stop)
+    with pytest.raises(Exception, match="stopped"):
+        streams.stream_apply_updates(spark, d)
+    monkeypatch.setattr(tables, "append_batch", append)
+    got = streams.stream_apply_updates(spark, d)
+    assert rows_of(got.collect()) == rows_of(ingest.apply_series_updates(spark, d).collect())
+
+
 def test_report_ingest_stream_equals_batch(spark, storage, data_root, tmp_path):
     d = f"{data_root}/odd"
     lines = spark.read.parquet(f"{d}/report_files.parquet")
