@@ -106,7 +106,7 @@ def doubling_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's confirmed total for the next fourteen days, from its recent pace."""
+    """Each location's confirmed total for the next fourteen days, from its weighted past pace."""
     return forecast.forecast(_counting(spark, data_dir), horizon=14)
 
 
