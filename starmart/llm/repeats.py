@@ -62,6 +62,7 @@ def _sketch(size: int):
 def _candidates(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             ids, cells = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
             for row, end, data, offsets in pieces(batch.column(1)):
                 _, rows, anchors, words = found = _windows(data, offsets, size)
@@ -112,7 +113,8 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     anchors = known.mapInArrow(_sketch(size), "doc_id bigint, cell bigint")
     repeated = anchors.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     marked = anchors.join(repeated, "cell").groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
-    windows = texts.join(marked, "doc_id").mapInArrow(_candidates(size), "h1 bigint, h2 bigint, doc_id bigint, start bigint")
+    # A left join, like the last one, so that both read the same shuffled texts; texts without repeated cells are skipped in the task.
+    windows = texts.join(marked, "doc_id", "left").mapInArrow(_candidates(size), "h1 bigint, h2 bigint, doc_id bigint, start bigint")
     equal = Window.partitionBy("h1", "h2").orderBy("doc_id")
     covered = (windows.withColumn("first", F.first("doc_id").over(equal)).where("doc_id > first")
                .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
