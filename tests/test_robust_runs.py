@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions import csvline
 from starmart.operators.graph import connected
@@ -56,3 +57,16 @@ def test_arguments_choose_rows(spark, data_root, start, end):
     country = spark.read.parquet(f"{folder}/case_series.parquet").where("country is not null").agg(F.min("country")).first()[0]
     assert {r.country for r in inspect.country_rows(spark, folder, country).collect()} == {country}
     assert {r.country for r in inspect.country_tail_rows(spark, folder, country).collect()} == {country}
+
+
+def test_table_statement_in_the_words_of_mysql():
+    schema = StructType.fromDDL("country string, lat_ float, date timestamp_ntz, capital string")
+    assert jdbc.create_statement("jdbc:mysql://host/db", "places", schema, "country") == (
+        "CREATE TABLE `places` (`country` VARCHAR(768) NOT NULL, `lat_` FLOAT, `date` DATETIME(6), `capital` LONGTEXT, PRIMARY KEY (`country`))")
+
+
+def test_second_refresh_from_the_database_gives_equal_tables(spark, storage, data_root):
+    first = refresh.refresh_from_database(spark, f"{data_root}/odd")
+    again = refresh.refresh_from(spark, refresh.EMBEDDED_URL)
+    assert first.count() == again.count() > 0
+    assert first.exceptAll(again).isEmpty()
