@@ -1,13 +1,14 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by TF-IDF cosine over terms: words and word beginnings, so that
-inflected forms meet. Only terms that stand mostly in texts labelled toxic are kept; without them, a long text's subject would outweigh an insult.
-
-The examples' vectors form an inverted index in blocks. For each term a block keeps
-the greatest weight, which bounds the cosine of all its examples; blocks are read
-from the highest bound down until none can hold a nearer example, so the nearest
-ones are exact. Their labels vote by closeness, together with the share of toxic
-texts among examples without any such term, which is also the score of such texts.
+Texts are compared by TF-IDF cosine over all terms of the examples: words and word
+beginnings, so that inflected forms meet. A term weighs more the likelier a text with
+it is toxic; otherwise a long text's subject would outweigh an insult.
+
+The examples' vectors form an inverted index. Terms that many examples share are
+compared by a matrix product instead, which is faster there. Cosines with all examples
+are computed, so the nearest ones are exact. Their labels vote by closeness, together
+with the share of toxic texts among examples without any term, which is also the score
+of texts that share no term with the examples.
 """
 
 from __future__ import annotations
@@ -24,22 +25,26 @@ from starmart.llm.words import ALPHANUMERIC, LOWER, Spans, pieces, ragged, split
 
 #: Lengths in bytes of the word beginnings that count as terms beside whole words.
 STEMS = (4, 5, 6)
-BLOCK = 64
-#: Chi-square from which a term's link with toxic examples is held to be no accident.
-LEAST_CHI_SQUARE = 60.0
+#: Weight of a term without any link with toxic examples, where one found only in them nears 1.
+PLAIN_WEIGHT = 0.01
+#: Examples with the usual share of toxic ones that are added to a term's own, so that a rare term needs more than chance.
+PRIOR_EXAMPLES = 5
+#: Share of examples from which a term is compared by the matrix product.
+COMMON = 1 / 16
+#: Texts compared at once.
+ROWS = 64
 #: Weight of the background share in each vote, as of an example at cosine 1.
 BACKGROUND_VOTE = 0.5
 
 
 class Model(NamedTuple):
     terms: np.ndarray  # sorted hashes
-    idf: np.ndarray
+    importance: np.ndarray  # of each term: inverse document frequency by link with toxicity
     ids: np.ndarray  # of the examples, in index order
     toxic: np.ndarray
-    first: np.ndarray  # for term t and block b, postings [t * blocks + b] to the next entry
+    first: np.ndarray  # for term t, postings [t] to the next entry
     posting_example: np.ndarray
     posting_weight: np.ndarray
-    highest: np.ndarray  # greatest weight by term and block
     background: float
 
 
@@ -54,72 +59,93 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([h for h, _ in found]), np.concatenate([o for _, o in found])
 
 
-def _vectors(model: Model, data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Known terms and their weights (of length 1 together) for each text."""
+def _counted(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms, their numbers of occurrences, and each text's first term (with a final total)."""
     hashes, owner = _terms(data, offsets)
-    place = np.minimum(np.searchsorted(model.terms, hashes), max(0, len(model.terms) - 1))
-    known = model.terms[place] == hashes if len(model.terms) else np.zeros(len(hashes), bool)
-    size = max(1, len(model.terms))
-    pairs, counts = np.unique(owner[known] * size + place[known], return_counts=True)
-    cuts = np.searchsorted(pairs, np.arange(len(offsets)) * size)
-    out = []
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        terms = pairs[a:b] % size
-        weights = (1 + np.log(counts[a:b])) * model.idf[terms]
-        out.append((terms, weights / max(1e-12, np.sqrt((weights**2).sum()))))
-    return out
-
-
-def nearest(model: Model, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k examples with the highest cosine, and the cosines."""
-    blocks = model.highest.shape[1]
-    bound = weights @ model.highest[terms]
-    order = np.argsort(-bound, kind="stable")
-    examples, cosines = np.zeros(0, np.int64), np.zeros(0)
-    for low in range(0, blocks, 8):
-        ahead = order[low : low + 8]
-        if bound[ahead[0]] <= 0 or len(cosines) == k and cosines[-1] >= bound[ahead[0]]:
-            break
-        lists = (terms[:, None] * blocks + ahead).reshape(-1)
-        counts = model.first[lists + 1] - model.first[lists]
-        at = ragged(model.first[lists], counts)
-        found, inverse = np.unique(model.posting_example[at], return_inverse=True)
-        cosine = np.bincount(inverse, np.repeat(np.repeat(weights, len(ahead)), counts) * model.posting_weight[at])
-        examples, cosines = np.append(examples, found), np.append(cosines, cosine)
-        best = np.lexsort((examples, -cosines))[:k]
-        examples, cosines = examples[best], cosines[best]
-    return examples, cosines
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    at = np.flatnonzero(new)
+    return hashes[at], np.diff(np.append(at, len(hashes))), np.searchsorted(owner[at], np.arange(len(offsets)))
+
+
+def _unit(weights: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Weights scaled so that each text's vector has length 1."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    length = np.sqrt(np.bincount(owner, weights.astype(float) ** 2, minlength=len(first) - 1))
+    return (weights / np.maximum(1e-12, length)[owner]).astype(np.float32)
+
+
+def _vectors(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of known terms, their weights (of length 1 together for each text), and each text's first term."""
+    hashes, counts, first = _counted(data, offsets)
+    if not len(model.terms):
+        return np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros_like(first)
+    place = np.minimum(np.searchsorted(model.terms, hashes), len(model.terms) - 1)
+    known = model.terms[place] == hashes
+    first = np.r_[0, np.cumsum(known)][first]
+    place = place[known]
+    return place, _unit((1 + np.log(counts[known])) * model.importance[place], first), first
+
+
+class Index:
+    """Cosines of texts with all examples of a model."""
+
+    def __init__(self, model: Model) -> None:
+        self._model = model
+        counts = np.diff(model.first)
+        common = np.flatnonzero(counts > COMMON * len(model.ids))
+        self._column = np.full(len(counts), -1)
+        self._column[common] = np.arange(len(common))
+        self._matrix = np.zeros((len(common), len(model.ids)), np.float32)
+        at = ragged(model.first[common], counts[common])
+        self._matrix[np.repeat(np.arange(len(common)), counts[common]), model.posting_example[at]] = model.posting_weight[at]
+
+    def cosines(self, terms: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """One row for each text, one column for each example."""
+        model, texts = self._model, len(first) - 1
+        column = self._column[terms]
+        common = column >= 0
+        dense = np.zeros((texts, len(self._matrix)), np.float32)
+        dense[np.repeat(np.arange(texts), np.diff(first))[common], column[common]] = weights[common]
+        out = dense @ self._matrix
+        for i in range(texts):
+            rare = np.flatnonzero(~common[first[i] : first[i + 1]]) + first[i]
+            starts = model.first[terms[rare]]
+            counts = model.first[terms[rare] + 1] - starts
+            at = ragged(starts, counts)
+            out[i] += np.bincount(model.posting_example[at], np.repeat(weights[rare], counts) * model.posting_weight[at], minlength=len(model.ids))
+        return out
+
+
+def nearest(cosines: np.ndarray, k: int) -> np.ndarray:
+    """The k examples with the highest cosines above 0, the nearest first; equal ones in index order."""
+    cosines = np.round(cosines, 5)
+    least = np.partition(cosines, len(cosines) - k)[len(cosines) - k] if len(cosines) > k else 0
+    found = np.flatnonzero((cosines >= least) & (cosines > 0))
+    return found[np.argsort(-cosines[found], kind="stable")][:k]
+
+
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         for row, end, data, offsets in pieces(batch.column(2)):
-            hashes, owner = _terms(data, offsets)
-            order = np.lexsort((hashes, owner))
-            hashes, owner = hashes[order], owner[order]
-            new = np.ones(len(hashes), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-            terms, inverse = np.unique(hashes[new], return_inverse=True)
-            bad = np.bincount(inverse, toxic[row:end][owner[new]], minlength=len(terms)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(np.bincount(inverse, minlength=len(terms))), pa.array(bad)], ["term", "texts", "toxic"])
+            hashes, counts, first = _counted(data, offsets)
+            packed = [pa.array([v[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()) for v in (hashes, counts.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row), *packed], ["doc_id", "toxic", "terms", "counts"])
 
 
-def _example_vectors(model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, data, offsets in pieces(batch.column(2)):
-                vectors = _vectors(model.value, data, offsets)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row), pa.array([t for t, _ in vectors], pa.list_(pa.int64())),
-                                                  pa.array([w for _, w in vectors], pa.list_(pa.float64()))], ["doc_id", "toxic", "terms", "weights"])
-    return run
+def _importance(texts: np.ndarray, toxic: np.ndarray, total: int, bad: float) -> np.ndarray:
+    """Weight of terms that stand in so many examples and so many toxic ones."""
+    usual = bad / max(1, total)
+    excess = np.maximum(0, (toxic + PRIOR_EXAMPLES * usual) / (texts + PRIOR_EXAMPLES) - usual)
+    return (np.log((1 + total) / (1 + texts)) + 1) * (PLAIN_WEIGHT + excess**2)
 
 
-def fit(documents: DataFrame, labels: DataFrame, examples: int = 20_000, terms: int = 4096) -> Model:
+def fit(documents: DataFrame, labels: DataFrame, examples: int = 20_000) -> Model:
     """Index labelled texts. labels: doc_id and toxic (0 or 1); rows with a null in either are left out.
 
-    examples: at most so many are used, chosen by a hash of doc_id. terms: at most so many,
-    those most strongly linked with toxic examples. Both bound the model's size.
+    examples: at most so many are used, chosen by a hash of doc_id. This bounds the model's size.
     """
     spark = documents.sparkSession
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("bigint")).agg(F.max("toxic").cast("int").alias("toxic"))
@@ -127,45 +153,37 @@ def fit(documents: DataFrame, labels: DataFrame, examples: int = 20_000, terms:
     rows = spark.createDataFrame([tuple(r) for r in chosen.collect()], "doc_id bigint, toxic int")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     known = texts.join(F.broadcast(rows), "doc_id").select("doc_id", "toxic", "text")
-    known = known.repartition(F.col("doc_id")).persist()
-    total, bad = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    a, b = F.col("toxic"), F.col("texts")
-    chi_square = total * F.pow(a * F.lit(total) - b * F.lit(bad), F.lit(2)) / (b * F.lit(float(bad)) * (total - b + 0.5) * F.lit(max(1.0, total - bad)))
-    linked = (known.mapInArrow(_count_terms, "term bigint, texts bigint, toxic bigint").groupBy("term").agg(F.sum("texts").cast("double").alias("texts"), F.sum("toxic").cast("double").alias("toxic"))
-              .where(2 * a > b).withColumn("link", chi_square).where(F.col("link") >= LEAST_CHI_SQUARE)
-              .orderBy(F.desc("link"), "term").limit(terms).select("term", "texts").collect()) if bad else []
-    linked = sorted((np.int64(r.term).view(np.uint64), r.texts) for r in linked)
-    hashes, counts = np.array([t for t, _ in linked], np.uint64), np.array([n for _, n in linked], float)
-    none = np.zeros(0, np.int64)
-    model = Model(hashes, np.log((1 + total) / (1 + counts)) + 1, none, none, none, none, none, none, 0.0)
-    vectors = known.select("doc_id", "toxic", "text").mapInArrow(_example_vectors(spark.sparkContext.broadcast(model)), "doc_id bigint, toxic int, terms array<bigint>, weights array<double>").collect()
-    known.unpersist()
-    silent = [r.toxic for r in vectors if not r.terms]
-    # Examples with the same leading term stand together, so that blocks differ in what they can offer.
-    vectors = sorted((r for r in vectors if r.terms), key=lambda r: (r.terms[int(np.argmax(r.weights))], r.doc_id))
-    blocks = max(1, -(-len(vectors) // BLOCK))
-    term = np.array([t for r in vectors for t in r.terms], np.int64)
-    weight = np.array([w for r in vectors for w in r.weights], float)
-    example = np.repeat(np.arange(len(vectors)), [len(r.terms) for r in vectors])
-    key = term * blocks + example // BLOCK
-    order = np.argsort(key, kind="stable")
-    highest = np.zeros(max(1, len(hashes)) * blocks)
-    np.maximum.at(highest, key, weight)
-    return model._replace(
-        ids=np.array([r.doc_id for r in vectors], np.int64), toxic=np.array([r.toxic for r in vectors], float), first=np.searchsorted(key[order], np.arange(len(highest) + 1)),
-        posting_example=example[order], posting_weight=weight[order], highest=highest.reshape(-1, blocks), background=(sum(silent) + 0.1) / (len(silent) + 2))
+    found = known.mapInArrow(_example_terms, "doc_id bigint, toxic int, terms binary, counts binary").toArrow().sort_by([("doc_id", "ascending"), ("terms", "ascending")])
+    ids, toxic = found["doc_id"].to_numpy(), found["toxic"].to_numpy().astype(float)
+    hashes, counts = (np.frombuffer(b"".join(v.as_buffer() for v in found[name]), kind) for name, kind in (("terms", np.uint64), ("counts", np.int32)))
+    first = np.r_[0, np.cumsum([len(v.as_buffer()) // 8 for v in found["terms"]], dtype=np.int64)]
+    del found
+    terms = np.unique(hashes)
+    place = np.searchsorted(terms, hashes).astype(np.int32)
+    del hashes
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(first))
+    holding = np.bincount(place, minlength=len(terms))
+    importance = _importance(holding, np.bincount(place, toxic[example], minlength=len(terms)), len(ids), toxic.sum()).astype(np.float32)
+    weights = _unit((1 + np.log(counts, dtype=np.float32)) * importance[place], first)
+    order = np.argsort(place, kind="stable")
+    silent = toxic[np.diff(first) == 0]
+    return Model(terms, importance, ids, toxic, np.r_[0, np.cumsum(holding)], example[order], weights[order], float((silent.sum() + 0.1) / (len(silent) + 2)))
 
 
 def _score(model, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
+        index = Index(m)
         for batch in batches:
             for row, end, data, offsets in pieces(batch.column(1)):
                 scores, evidence = np.full(end - row, m.background), [[] for _ in range(end - row)]
-                for i, (terms, weights) in enumerate(_vectors(m, data, offsets)):
-                    if len(terms):
-                        examples, cosines = nearest(m, terms, weights, k)
-                        scores[i] = (cosines @ m.toxic[examples] + BACKGROUND_VOTE * m.background) / (cosines.sum() + BACKGROUND_VOTE)
+                terms, weights, first = _vectors(m, data, offsets)
+                for low in range(0, end - row if len(terms) else 0, ROWS):
+                    cuts = first[low : low + ROWS + 1]
+                    for i, cosines in enumerate(index.cosines(terms[cuts[0] : cuts[-1]], weights[cuts[0] : cuts[-1]], cuts - cuts[0]), low):
+                        examples = nearest(cosines, k)
+                        near = cosines[examples].astype(float)
+                        scores[i] = (near @ m.toxic[examples] + BACKGROUND_VOTE * m.background) / (near.sum() + BACKGROUND_VOTE)
                         evidence[i] = m.ids[examples[:3]].tolist()
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
     return run
@@ -174,8 +192,8 @@ def _score(model, k: int):
 def score_toxicity(documents: DataFrame, model: Model, k: int = 15) -> DataFrame:
     """A toxicity score from 0 to 1 for each document, and the doc_ids of the nearest examples as evidence.
 
-    Reads doc_id and text; other columns are ignored and each row stands for itself. A null,
-    empty or plain text has the model's background score and no evidence.
+    Reads doc_id and text; other columns are ignored and each row stands for itself. A null or
+    empty text, or one that shares no term with the examples, has the model's background score and no evidence.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

@@ -112,6 +112,19 @@ def test_toxic_and_poor_documents_are_told_apart(spark):
     assert sum(good) > 0.97 * len(good)
 
 
+def test_rare_insults_are_flagged(spark):
+    """Few toxic examples, and each insult in two of them only. The insults are made up."""
+    rng = random.Random(3)
+    insults = ["grumblehead", "sneakworm", "dullwit"]
+    plain = lambda: " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(30))
+    rows = [(i, plain() + (" " + insults[i % 3] + " you " + insults[i % 3] if i < 6 else ""), int(i < 6)) for i in range(60)]
+    rows += [(100 + i, f"{plain()} {insult}", None) for i, insult in enumerate(insults)] + [(200 + i, plain(), None) for i in range(20)] + [(300, "ßß", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(table, toxicity.fit(table, table.select("doc_id", "toxic"))).where("doc_id >= 100").collect()}
+    assert {i for i, r in got.items() if r.score >= 0.3} == {100, 101, 102}
+    assert all(got[i].evidence for i in range(200, 220)) and got[300].evidence == []
+
+
 def test_main_text_of_pages(spark):
     page = "<body><nav><a href=/>Home</a></nav><article><h1>On &amp; off</h1><p>The  lamp\nflickers at night, and nobody knows why it does so.<p>Then it stops.</article><footer>Imprint</footer>"
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
