@@ -5,7 +5,8 @@ the same person or account. Surrogates follow from a secret key and keep the
 value's form: letters stay letters of the same script and case, digits stay
 digits, card numbers keep a valid check digit, and names follow the gender that
 the title before them tells. Where two values would get the same surrogate, or a
-surrogate is somebody's real value, the value is drawn anew until all differ.
+surrogate is somebody's real value, the value is drawn anew until all differ;
+later draws are longer, so that a free one always exists.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ MEN_CYRILLIC = ["Адам", "Борис", "Виктор", "Глеб", "Дени
 WOMEN_CYRILLIC = ["Алина", "Белла", "Вера", "Галина", "Дарья", "Елена", "Зоя", "Ирина", "Клара", "Лидия", "Мария", "Нина", "Ольга", "Полина", "Раиса", "Софья"]
 
 
+#: Draws after which surrogates other than names get one more character.
+DRAWS_BY_LENGTH = 4
+
+
 def _stream(key: str, salt: Column) -> Column:
     """512 keyed hex digits for a value."""
     parts = [F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(i)), F.col("kind"), F.col("value"), salt.cast("string")), 512) for i in range(4)]
@@ -56,20 +61,26 @@ def _letter(at: Column, letters: str) -> Column:
     return F.substr(F.lit(letters), 1 + _number(at) % len(letters), F.lit(1))
 
 
+def _longer() -> Column:
+    """How many characters the present draw adds to a value's length."""
+    return F.floor(F.col("draw") / DRAWS_BY_LENGTH).cast("int")
+
+
 def _same_form() -> Column:
     """Each character replaced by another of its kind; what ends a mail address or marks a key stays."""
-    kept = F.when(F.col("kind") == "email", F.length("value") - F.length(F.substring_index("value", ".", -1)) - 1)
+    form = F.when(F.col("kind") == "email", F.concat(F.repeat(F.lit("a"), _longer()), "value")).otherwise(F.concat("value", F.repeat(F.lit("0"), _longer())))
+    kept = F.when(F.col("kind") == "email", F.length(form) - F.length(F.substring_index("value", ".", -1)) - 1)
     head = F.when(F.col("value").startswith("AKIA"), 4).when(F.col("kind") == "iban", 2).otherwise(0)
     hexadecimal = F.col("value").rlike("^[0-9a-f]+$")
 
     def swap(c: Column, i: Column) -> Column:
-        return (F.when((i < head) | (i >= F.coalesce(kept, F.length("value"))), c)
+        return (F.when((i < head) | (i >= F.coalesce(kept, F.length(form))), c)
                 .when(hexadecimal & c.rlike("[a-f]"), _letter(i, "abcdef"))
                 .when(c.rlike("[0-9]"), (_number(i) % 10).cast("string"))
                 .when(c.rlike(r"\p{IsCyrillic}"), F.when(c.rlike(r"\p{Lu}"), _letter(i, "АБВГДЕЖЗИКЛМНОПРСТУФ")).otherwise(_letter(i, "абвгдежзиклмнопрстуф")))
                 .when(c.rlike(r"\p{Lu}"), _letter(i, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")).when(c.rlike(r"\p{L}"), _letter(i, "abcdefghijklmnopqrstuvwxyz")).otherwise(c))
 
-    return F.array_join(F.transform(F.split("value", ""), swap), "")
+    return F.array_join(F.transform(F.split(form, ""), swap), "")
 
 
 def _checked(number: Column) -> Column:
@@ -85,8 +96,9 @@ def _name() -> Column:
     pick = lambda names: F.get(F.array(*map(F.lit, names)), _number(F.lit(0)) % len(names))
     first = (F.when(cyrillic & (F.col("kind") == "man"), pick(MEN_CYRILLIC)).when(cyrillic, pick(WOMEN_CYRILLIC))
              .when(F.col("kind") == "man", pick(MEN)).otherwise(pick(WOMEN)))
-    syllable = lambda at: F.when(cyrillic, F.concat(_letter(F.lit(at), "бвгдклмнпрст"), _letter(F.lit(at + 1), "аеиоу"))).otherwise(F.concat(_letter(F.lit(at), "bdfgklmnprst"), _letter(F.lit(at + 1), "aeiou")))
-    family = F.concat(F.initcap(F.concat(syllable(1), syllable(3), syllable(5))), F.when(cyrillic, F.when(F.col("kind") == "man", "ев").otherwise("ева")).otherwise("n"))
+    syllable = lambda at: F.when(cyrillic, F.concat(_letter(at, "бвгдклмнпрст"), _letter(at + 1, "аеиоу"))).otherwise(F.concat(_letter(at, "bdfgklmnprst"), _letter(at + 1, "aeiou")))
+    syllables = F.array_join(F.transform(F.sequence(F.lit(0), F.col("draw") + 2), lambda i: syllable(1 + 2 * i)), "")
+    family = F.concat(F.initcap(syllables), F.when(cyrillic, F.when(F.col("kind") == "man", "ев").otherwise("ева")).otherwise("n"))
     return F.when(F.col("value").rlike("[ -]"), F.concat_ws(" ", first, family)).otherwise(family)
 
 
@@ -95,7 +107,7 @@ def _surrogates(values: DataFrame, key: str) -> DataFrame:
     drawn = values.withColumn("draw", F.lit(0))
     settled = None
     while True:
-        octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (1 + _number(i) % 254).cast("string")), ".")
+        octets = F.array_join(F.transform(F.sequence(F.lit(0), 3 + _longer()), lambda i: (1 + _number(i) % 254).cast("string")), ".")
         made = (drawn.withColumn("stream", _stream(key, F.col("draw")))
                 .select("kind", "value", "draw", F.when(F.col("kind") == "ip", octets).when(F.col("kind") == "card", _checked(_same_form()))
                         .when(F.col("kind").isin("man", "woman"), _name()).otherwise(_same_form()).alias("surrogate")))

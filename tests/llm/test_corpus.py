@@ -141,6 +141,16 @@ def test_private_data_gets_surrogates(spark):
     assert re.fullmatch(r"Write to [a-z]{3}\.[a-z]{3}@[a-z]{4}\.[a-z]{7}\.com or \+\d \(\d{3}\) \d{3}-\d{4}\. (Mrs\. \w+ \w+)", got[1])[1] == got[2].split(",")[0]
 
 
+def test_surrogates_grow_when_all_of_a_form_are_taken(spark):
+    """Every address of this form is somebody's, and so is the only secret of its form. All are made up."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}@{b}.com" for a in letters for b in letters]
+    rows = [(i, m) for i, m in enumerate(mails)] + [(1000, "password: --------")]
+    got = {r.doc_id: r.text for r in private_data.replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert len(set(got.values())) == len(rows) and not set(got.values()) & {text for _, text in rows}
+    assert all(re.fullmatch(r"[a-z]+@[a-z]\.com", got[i]) for i in range(len(mails)))
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     assert repeats.remove_repeats(none).count() == near_copies.near_copies(none).count() == fingerprints.compare_with_edits(none).count() == 0
