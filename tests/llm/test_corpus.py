@@ -141,6 +141,17 @@ def test_private_data_gets_surrogates(spark):
     assert re.fullmatch(r"Write to [a-z]{3}\.[a-z]{3}@[a-z]{4}\.[a-z]{7}\.com or \+\d \(\d{3}\) \d{3}-\d{4}\. (Mrs\. \w+ \w+)", got[1])[1] == got[2].split(",")[0]
 
 
+def test_names_keep_their_surrogate_without_the_title(spark):
+    # Invented people.
+    rows = [(1, "Mr John Smith came. John Smith left, Smith's hat too. Smithsonian."), (2, "Ask Mr Smith or Mrs Anna-Maria Smith."), (3, "Господин Иван Петров. Петров ушёл."), (4, "John Smith")]
+    got = {r.doc_id: (r.text, r.n_replaced) for r in private_data.replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    first, last = re.fullmatch(r"Mr (\w+) (\w+) came\. \1 \2 left, \2's hat too\. Smithsonian\.", got[1][0]).groups()
+    assert first != "John" and last != "Smith" and got[1][1] == 3
+    assert re.fullmatch(rf"Ask Mr {last} or Mrs \w+-\w+ {last}\.", got[2][0]) and "Anna" not in got[2][0] and got[2][1] == 2
+    assert re.fullmatch(r"Господин \w+ (\w+ев)\. \1 ушёл\.", got[3][0]) and "Петров" not in got[3][0]
+    assert got[4] == ("John Smith", 0)  # nothing in this text tells that it is a name
+
+
 def test_surrogates_grow_when_all_of_a_form_are_taken(spark):
     """Every address of this form is somebody's, and so is the only secret of its form. All are made up."""
     letters = "abcdefghijklmnopqrstuvwxyz"
