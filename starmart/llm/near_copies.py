@@ -75,7 +75,7 @@ def _sets(size: int):
 
 
 def _links(percent: int):
-    """Pairs of documents within a block row that may be linked, by 32-bit items: one that collides is allowed for."""
+    """Pairs of documents within a block row that may be linked, by 32-bit items: as many as collide within both documents are allowed for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.column(0):
@@ -83,6 +83,8 @@ def _links(percent: int):
                 sizes = items.value_lengths().to_numpy()
                 values, column, shared = np.unique(items.flatten().to_numpy(), return_inverse=True, return_counts=True)
                 owner = np.repeat(np.arange(len(ids)), sizes)
+                distinct = np.bincount(np.unique(owner * len(values) + column) // max(1, len(values)), minlength=len(ids))
+                lost = np.minimum((sizes - distinct)[:, None], sizes - distinct)
                 keep = shared[column] > 1
                 column, owner = (np.cumsum(shared > 1) - 1)[column][keep], owner[keep]
                 common = np.zeros((len(ids), len(ids)), np.float32)
@@ -94,7 +96,7 @@ def _links(percent: int):
                     part[owner[a:b], column[a:b] - low] = 1
                     common += part @ part.T
                 label, ids = label.to_numpy(), ids.to_numpy()
-                near = (100 * (common + 1) >= percent * (sizes[:, None] + sizes - common - 1)) & (label[:, None] < label)
+                near = (100 * (common + lost) >= percent * (sizes[:, None] + sizes - common - lost)) & (label[:, None] < label)
                 x, y = np.nonzero(near)
                 # The closest pair joins two components; more of their links would tell nothing new.
                 order = np.lexsort((-common[x, y] / (sizes[x] + sizes[y]), label[y], label[x]))

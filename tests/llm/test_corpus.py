@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,14 @@ def test_near_copies_form_groups(documents, texts, size):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(sets[i]), g, g == i) for i, g in group.items()}
 
 
+def test_items_that_collide_hide_no_link():
+    """Equal documents of five items, three of which have the same 32 bits."""
+    block = [{"first": i, "label": i, "items": [1, 1, 1, 2, 3]} for i in (1, 2)]
+    kind = pa.list_(pa.struct([("first", pa.int64()), ("label", pa.int64()), ("items", pa.list_(pa.int32()))]))
+    found = near_copies._links(80)(iter([pa.RecordBatch.from_arrays([pa.array([block], kind)], ["block"])]))
+    assert [batch.to_pydict() for batch in found] == [{"a": [1], "b": [2]}]
+
+
 def test_token_ids_equal_the_library_and_decode(documents, texts):
     from tokenizers import Tokenizer
 
