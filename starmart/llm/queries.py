@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, fingerprints, licenses, near_copies, pages, private_data, quality, repeats, tokens, toxicity
+from starmart.llm import contamination, fingerprints, licenses, middles, near_copies, packing, pages, private_data, quality, repeats, tokens, toxicity
 from starmart.tables import read_table
 
 #: Key of the surrogates where the environment sets none.
@@ -84,3 +84,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with personal data and secrets replaced by surrogates."""
     return private_data.replace_private_data(read_table(spark, data_dir, "documents"), surrogate_key())
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of documents rearranged for filling in the middle, and of the texts restored from them."""
+    made = middles.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = middles.restored_text(F.col("text"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    encoded = tokens.encode(read_table(spark, data_dir, "documents"), tokenizer_file())
+    return packing.pack_pieces(packing.cut_documents(encoded, 2048), 2048)
