@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, fingerprints, licenses, middles, near_copies, packing, pages, private_data, quality, repeats, tokens, toxicity
+from starmart.config import checkpoint_root
+from starmart.llm import contamination, conversations, fingerprints, licenses, middles, near_copies, packing, pages, private_data, quality, repeats, tokens, toxicity
 from starmart.tables import read_table
 
 #: Key of the surrogates where the environment sets none.
@@ -97,3 +99,10 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     encoded = tokens.encode(read_table(spark, data_dir, "documents"), tokenizer_file())
     return packing.pack_pieces(packing.cut_documents(encoded, 2048), 2048)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations, after those of each hundred ids share some of their first turns."""
+    folder = f"{checkpoint_root(spark)}/paths-{uuid.uuid4().hex}"
+    conversations.conversation_paths(read_table(spark, data_dir, "conversations")).write.parquet(folder)
+    return conversations.prefix_trie(conversations.share_beginnings(spark.read.parquet(folder)))
