@@ -97,7 +97,7 @@ def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    encoded = tokens.encode(read_table(spark, data_dir, "documents"), tokenizer_file())
+    encoded = tokens.encode(read_table(spark, data_dir, "documents"), tokenizer_file(), lexicon_words=0)
     return packing.pack_pieces(packing.cut_documents(encoded, 2048), 2048)
 
 

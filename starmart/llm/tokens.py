@@ -11,6 +11,7 @@ the order of the vocabulary's merges, so the ids don't depend on the list.
 from __future__ import annotations
 
 import atexit
+import heapq
 import json
 import tempfile
 from collections.abc import Iterator
@@ -18,13 +19,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.words import Spans, pieces, ragged
 
 LETTER, NUMBER, SPACE = 1, 2, 3
+#: Longest word in bytes that the lexicon may hold.
+LEXICON_BYTES = 64
+#: Words above this length in bytes are merged one by one with a queue.
+LONG_BYTES = 1024
+#: Merged words that a task remembers before it starts afresh.
+REMEMBERED = 1 << 20
 #: Endings split off after an apostrophe.
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 
@@ -61,6 +68,7 @@ class Vocabulary:
             self.of_byte[b] = ids[letter]
         merges = [m.split(" ") if isinstance(m, str) else m for m in made["model"]["merges"]]
         pairs = np.array([ids[a] * self.size + ids[b] for a, b in merges], np.int64)
+        self.parts = [(ids[a], ids[b]) for a, b in merges]
         order = np.argsort(pairs)
         self.pairs, self.ranks = np.append(pairs[order], np.iinfo(np.int64).max), np.append(order, len(order))
         self.merged = np.array([ids[a + b] for a, b in merges] + [0], np.int64)
@@ -106,8 +114,10 @@ class Vocabulary:
     def merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many words, one after the other, and their number for each word."""
         counts = ends - starts
+        long = np.flatnonzero(counts > LONG_BYTES)
+        done = [(np.full(len(found), i), found) for i in long for found in [self._merge_long(data[starts[i] : ends[i]])]]
+        counts[long] = 0
         ids, word = self.of_byte[data[ragged(starts, counts)]], np.repeat(np.arange(len(starts)), counts)
-        done = []
         while len(ids):
             pair = ids[:-1] * self.size + ids[1:]
             place = np.searchsorted(self.pairs, pair)
@@ -126,6 +136,44 @@ class Vocabulary:
         order = np.argsort(word, kind="stable")
         return np.concatenate([d[1] for d in done] or [ids])[order], np.bincount(word, minlength=len(starts))
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """When each pair is merged; pairs that never are have the last rank."""
+        pair = left * self.size + right
+        place = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[place] == pair, self.ranks[place], len(self.merged) - 1)
+
+    def _merge_long(self, data: np.ndarray) -> np.ndarray:
+        """Ids of one word. Pairs wait in a queue, so the time grows little faster than the word."""
+        ids, never = self.of_byte[data], len(self.merged) - 1
+        rank = self._ranks(ids[:-1], ids[1:])
+        at = np.flatnonzero(rank < never)
+        queue = (rank[at] * len(ids) + at).tolist()
+        heapq.heapify(queue)
+        ids, size = ids.tolist(), len(ids)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        known: dict[tuple[int, int], int] = {}
+
+        def offer(i: int, j: int) -> None:
+            pair = ids[i], ids[j]
+            if pair not in known:
+                known[pair] = int(self._ranks(*np.array(pair)[:, None])[0])
+            if known[pair] < never:
+                heapq.heappush(queue, known[pair] * size + i)
+
+        merged, parts = self.merged.tolist(), self.parts
+        while queue:
+            found, i = divmod(heapq.heappop(queue), size)
+            j = after[i]
+            if j >= size or (ids[i], ids[j]) != parts[found]:
+                continue  # one of the two has been merged since
+            ids[i], ids[j], after[i] = merged[found], -1, after[j]
+            if after[i] < size:
+                before[after[i]] = i
+                offer(i, after[i])
+            if before[i] >= 0:
+                offer(before[i], i)
+        return np.array([i for i in ids if i >= 0], np.int64)
+
 
 def compile_words(words: list[bytes]) -> np.ndarray:
     """The table of a minimal acyclic automaton that numbers sorted, distinct words.
@@ -211,23 +259,56 @@ def _count(vocabulary):
     return run
 
 
-def _encode(vocabulary, lexicon, name: str):
+class Memory:
+    """Ids of words that a task has merged before."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes, self._at, self._counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.int64)
+
+    def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of many words, and where each word's begin in them, and their number."""
+        if len(self._hashes) > REMEMBERED:
+            self._forget()
+        hashes, index, inverse = np.unique(Spans(data).hash(starts, ends), return_index=True, return_inverse=True)
+        place = np.searchsorted(self._hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self._hashes)
+        new[inside] = self._hashes[place[inside]] != hashes[inside]
+        merged, counts = self._vocabulary.merge(data, starts[index[new]], ends[index[new]])
+        self._hashes = np.insert(self._hashes, place[new], hashes[new])
+        self._at = np.insert(self._at, place[new], len(self._ids) + np.cumsum(counts) - counts)
+        self._counts = np.insert(self._counts, place[new], counts)
+        self._ids = np.concatenate([self._ids, merged])
+        place = (place + np.cumsum(new) - new)[inverse]
+        return self._ids, self._at[place], self._counts[place]
+
+
+def _encode(vocabulary, lexicon, name: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, (columns, known, known_counts) = np.load(SparkFiles.get(name), mmap_mode="r"), lexicon.value
-        known_at = np.cumsum(known_counts) - known_counts
+        memory = Memory(vocabulary.value)
+        if name:
+            table, (columns, known, known_counts) = np.load(SparkFiles.get(name), mmap_mode="r"), lexicon.value
+            known_at = np.cumsum(known_counts) - known_counts
         for batch in batches:
             for row, end, data, offsets in pieces(batch.column(1)):
                 starts, ends, first, added = vocabulary.value.words(data, offsets)
-                place = find_words(table, columns, data, starts, ends)
-                new = np.flatnonzero((place < 0) & (added < 0))
-                index, inverse, _ = _distinct(data, starts[new], ends[new])
-                merged, merged_counts = vocabulary.value.merge(data, starts[new][index], ends[new][index])
-                counts, at = known_counts[place], known_at[place]
-                counts[new] = merged_counts[inverse]
-                at[new] = len(known) + (np.cumsum(merged_counts) - merged_counts)[inverse]
-                special = np.flatnonzero(added >= 0)
-                counts[special], at[special] = 1, len(known) + len(merged) + np.arange(len(special))
-                ids = np.concatenate([known, merged, added[special]]).astype("<u4")[ragged(at, counts)]
+                at, counts = added.copy(), np.ones(len(starts), np.int64)
+                places = [np.arange(vocabulary.value.size)]  # an added token's id stands for itself
+                new = np.flatnonzero(added < 0)
+                if name:
+                    place = find_words(table, columns, data, starts, ends)
+                    old = np.flatnonzero((place >= 0) & (added < 0))
+                    at[old], counts[old] = len(places[0]) + known_at[place[old]], known_counts[place[old]]
+                    places.append(known)
+                    new = np.flatnonzero((place < 0) & (added < 0))
+                merged, merged_at, counts[new] = memory.ids(data, starts[new], ends[new])
+                at[new] = sum(map(len, places)) + merged_at
+                ids = np.concatenate([*places, merged]).astype("<u4")[ragged(at, counts)]
                 cuts = (4 * np.r_[0, np.cumsum(counts)][first]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(cuts), pa.py_buffer(ids)])], ["doc_id", "ids"])
     return run
@@ -246,20 +327,27 @@ def _decode(vocabulary):
     return run
 
 
-def encode(documents: DataFrame, tokenizer_file: str, lexicon_words: int = 1 << 16) -> DataFrame:
-    """Token ids of each document's text: doc_id and ids, packed as little-endian 32-bit integers.
-
-    tokenizer_file: a byte-level BPE vocabulary in the tokenizers library's JSON format, on
-    the machine that starts the job. lexicon_words: how many of the corpus's most frequent
-    words are compiled; it bounds memory and doesn't change ids. Other columns are ignored.
-    A null or empty text has no ids. The name of an added token in a text becomes its id.
-    """
+def frequent_words(documents: DataFrame, vocabulary, most: int) -> list[bytes]:
+    """The most frequent words of the texts, sorted; about as many as asked for, and never many more."""
+    counted = documents.select(F.col("text").cast("string")).mapInArrow(_count(vocabulary), "word binary, n bigint")
+    words = (counted.where(F.length("word") <= LEXICON_BYTES).groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+             .select("word", F.floor(4 * F.log2("n")).alias("level")).persist(StorageLevel.DISK_ONLY))
+    try:
+        room, share, level = most, 0.0, 0
+        for level, n in sorted(words.groupBy("level").count().collect(), reverse=True):
+            share, room = min(1.0, room / n), room - n
+            if room <= 0:
+                break
+        drawn = F.pmod(F.hash("word"), F.lit(1 << 16)) < int(share * (1 << 16))
+        return sorted(bytes(r[0]) for r in words.where((F.col("level") > level) | ((F.col("level") == level) & drawn)).select("word").collect())
+    finally:
+        words.unpersist()
+
+
+def _compile(documents: DataFrame, made: Vocabulary, vocabulary, lexicon_words: int) -> tuple:
+    """Send a lexicon to all tasks; returns its broadcast part and the name of its table's file."""
     context = documents.sparkSession.sparkContext
-    made = Vocabulary(tokenizer_file)
-    vocabulary = context.broadcast(made)
-    words = (documents.select(F.col("text").cast("string")).mapInArrow(_count(vocabulary), "word binary, n bigint")
-             .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(lexicon_words))
-    frequent = sorted(bytes(r[0]) for r in words.collect())
+    frequent = frequent_words(documents, vocabulary, lexicon_words)
     joined, lengths = np.frombuffer(b"".join(frequent), np.uint8), np.array([len(w) for w in frequent], np.int64)
     ends = np.cumsum(lengths)
     ids, counts = made.merge(joined, ends - lengths, ends)
@@ -272,7 +360,21 @@ def encode(documents: DataFrame, tokenizer_file: str, lexicon_words: int = 1 <<
     name = folder.name.rpartition("/")[2] + ".npy"
     np.save(f"{folder.name}/{name}", np.concatenate([table[:, used], np.full((len(table), 1, 2), -1, np.int32)], 1))
     context.addFile(f"{folder.name}/{name}")
-    lexicon = context.broadcast((columns, ids, np.append(counts, 0)))
+    return context.broadcast((columns, ids, np.append(counts, 0))), name
+
+
+def encode(documents: DataFrame, tokenizer_file: str, lexicon_words: int = 1 << 16) -> DataFrame:
+    """Token ids of each document's text: doc_id and ids, packed as little-endian 32-bit integers.
+
+    tokenizer_file: a byte-level BPE vocabulary in the tokenizers library's JSON format, on
+    the machine that starts the job. lexicon_words: how many of the corpus's most frequent
+    words are compiled; it bounds memory and doesn't change ids. With 0, the texts are read only
+    once, and tasks remember the words that they have merged. Other columns are ignored.
+    A null or empty text has no ids. The name of an added token in a text becomes its id.
+    """
+    made = Vocabulary(tokenizer_file)
+    vocabulary = documents.sparkSession.sparkContext.broadcast(made)
+    lexicon, name = _compile(documents, made, vocabulary, lexicon_words) if lexicon_words else (None, None)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return texts.mapInArrow(_encode(vocabulary, lexicon, name), "doc_id bigint, ids binary")
 
