@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import parse_count_text
 from starmart.operators import country as country_ops
-from starmart.operators import peaks
+from starmart.operators import peaks, spread
 from starmart.plans import common
 from starmart.schemas import PLACE
 
@@ -161,3 +161,8 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's share of its health region's confirmed total."""
     return country_ops.region_shares(common.series(spark, data_dir))
+
+
+def spread_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each place on the map, the nearest place that had cases before its own first case."""
+    return spread.spread_sources(spread.first_cases(common.series(spark, data_dir)))
