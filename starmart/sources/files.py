@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(system.exists(found))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, found = _open(spark, path)
+    return bool(system.exists(found) and system.getFileStatus(found).isDirectory())
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder, sorted; none if there is no such folder."""
     system, found = _open(spark, path)

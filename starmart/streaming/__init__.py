@@ -1,8 +1,7 @@
 """Structured Streaming jobs: continuous ingest, state tables and change application.
 
-Sources are folders where new Parquet files arrive.  Stateful results are kept
-in Spark's state store (checkpointed) and upserted, per micro-batch, into
-bucket-partitioned Parquet tables: only the buckets a batch touches are
-rewritten, and a replayed batch rewrites them to the same content, so a
-restart neither loses nor repeats an update.
+Sources are folders where new Parquet files arrive.  Stateful results are kept in
+Spark's state store (checkpointed).  Each micro-batch appends its changed rows to a
+Parquet table, or merges them into a table of the lake; a replayed batch replaces what
+it wrote before, so a restart neither loses nor repeats an update.
 """

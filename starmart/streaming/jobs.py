@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import hashed_key, keys
-from starmart.operators import changes, prepare, reports
+from starmart.operators import changes, reports
 from starmart.schemas import CHANGEABLE, LOCATION, MEASURES, REPORT_ROW
+from starmart.sources import lake
 from starmart.streaming import tables
 
 
@@ -105,6 +106,17 @@ def winner_state(stream: DataFrame) -> DataFrame:
     return best.select("uuid", *[F.col(f"_w.{c}").alias(c) for c in w])
 
 
-def merged_rows(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """The series (``base``) with the winning changes applied."""
-    return changes.apply_changes(prepare.one_per_uuid(base), winners)
+def merge_stream(winners: DataFrame, root: str):
+    """Writer that merges each batch of winning changes into the lake's ``merged`` table.
+
+    The lake also holds ``landed``, the series before any change, one row for each uuid: a row that was deleted and
+    comes back has its arrival time from there. Merging the same batch again changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        winners = lake.read_folder(spark, lake.write_folder(batch, root, "changes"))
+        uuids = winners.select("uuid")
+        before = lake.read_lake(spark, root, "landed").join(uuids, "uuid", "left_semi")
+        kept = lake.read_lake(spark, root, "merged").join(uuids, "uuid", "left_anti")
+        lake.write_lake(kept.unionByName(changes.apply_changes(before, winners)), root, "merged")
+    return winners.writeStream.outputMode("update").foreachBatch(write)

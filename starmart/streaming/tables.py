@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources import files
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: T.StructType,
                    pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -49,7 +51,9 @@ def file_lines(files: DataFrame, root: str | None = None) -> DataFrame:
 
 def table_file_stream(spark: SparkSession, table_file: str, schema: T.StructType,
                       files_per_batch: int | None = None) -> DataFrame:
-    """A stream over one table file (or files matching its name) in its folder."""
+    """A stream over a table: the files of its folder as they appear, or its one file."""
+    if files.is_folder(spark, table_file):
+        return arriving_files(spark, table_file, schema, files_per_batch=files_per_batch)
     folder, name = posixpath.split(table_file.rstrip("/"))
     return arriving_files(spark, folder, schema, name, files_per_batch)
 
@@ -59,20 +63,6 @@ def source_tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
-def file_version(spark: SparkSession, path: str) -> str:
-    """A table's path, size and time, which tell a replaced table from the earlier one."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return f"{path}|{fs.getContentSummary(p).getLength()}|{fs.getFileStatus(p).getModificationTime()}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def append_batch(df: DataFrame, target: str, batch_id: int) -> None:
     """Write one micro-batch as partition ``batch=<id>``, replacing it on replay."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
@@ -81,7 +71,7 @@ def append_batch(df: DataFrame, target: str, batch_id: int) -> None:
 
 def _batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    if not path_exists(spark, target):
+    if not files.exists(spark, target):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target)
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csvline import split_fields
 from starmart.operators import changes, reports
-from starmart.plans import ingest
-from starmart.schemas import CASE_SERIES, REPORT_HEADER, SERIES_COLUMNS, SERIES_UPDATES
+from starmart.plans import common, ingest
+from starmart.schemas import CASE_SERIES, COUNTRY_FACTS, REPORT_HEADER, SERIES_COLUMNS, SERIES_UPDATES
+from starmart.sources import csv as csv_io
+from starmart.sources import jdbc
 from tests.compare import rows_of
 
 # Made-up report lines covering the feed's irregularities.
@@ -104,14 +106,38 @@ def test_land_raw_is_lossless(spark, storage, data_root):
     assert rows_of(landed_again.collect()) == rows_of(src.collect())
 
 
-def test_jdbc_load_keeps_one_row_per_key(spark, storage, data_root):
+def test_source_tables_hold_every_cleaned_row(spark, storage, data_root):
     d = f"{data_root}/odd"
     url = "jdbc:derby:memory:starmart_test;create=true"
     back = ingest.load_source_tables_into(spark, d, url)
     src = spark.read.parquet(f"{d}/case_series.parquet")
-    assert back.count() == src.select("uuid").distinct().count()
-    expected = src.dropDuplicates(["uuid"]).select(*back.columns)
-    assert rows_of(back.collect()) == rows_of(expected.collect())
+    assert back.select("uuid").distinct().count() == src.count()
+    columns = [c for c in back.columns if c != "uuid"]
+    assert rows_of(back.select(*columns).collect()) == rows_of(src.select(*columns).collect())
+    countries = jdbc.read_table(spark, url, "worldometer", COUNTRY_FACTS).select("country", "capital")
+    assert rows_of(countries.collect()) == rows_of(common.lookup(spark, d).select("country", "capital").collect())
+
+
+def test_timestamps_survive_the_database_in_any_zone(spark, storage):
+    rows = spark.createDataFrame([(1, dt.datetime(2020, 1, 1)), (2, dt.datetime(2020, 3, 8, 2, 30, 0, 5)), (3, None)], "uuid long, date timestamp_ntz")
+    zone, expected = spark.conf.get("spark.sql.session.timeZone"), rows_of(rows.collect())
+    for other in ("Asia/Tokyo", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", other)
+        try:
+            jdbc.replace_table(rows, "jdbc:derby:memory:zones;create=true", "days", "uuid")
+            back = jdbc.read_table(spark, "jdbc:derby:memory:zones", "days", rows.schema)
+            assert rows_of(back.collect()) == expected
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_written_fields_are_quoted_where_readers_need_it(spark, tmp_path):
+    # Made-up texts.
+    rows = spark.createDataFrame([(1, " edge"), (2, "edge "), (3, 'say "hi"'), (4, "a,b"), (5, "two\nlines"), (6, None), (7, "plain text")], "n int, t string")
+    csv_io.write_csv(rows.coalesce(1), str(tmp_path / "out"))
+    text = next((tmp_path / "out").glob("part-*")).read_text()
+    assert text == 'n,t\n1," edge"\n2,"edge "\n3,"say ""hi"""\n4,"a,b"\n5,"two\nlines"\n6,\n7,plain text\n'
+    assert rows_of(csv_io.read_csv_typed(spark, str(tmp_path / "out"), rows.schema).collect()) == rows_of(rows.collect())
 
 
 def test_change_merge_latest_wins_and_is_idempotent(spark):

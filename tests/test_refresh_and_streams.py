@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.plans import ingest, refresh, series
+from starmart.plans import ingest, refresh, series, streams
 from starmart.schemas import CASE_SERIES, REPORT_FILES, SERIES_UPDATES
+from starmart.sources import files, lake
 from starmart.streaming import jobs, tables
 from tests.compare import rows_of
 
@@ -31,7 +32,7 @@ def test_refresh_validates_before_writing(spark, storage, data_root):
     with pytest.raises(ValueError, match="who_region"):
         refresh.refresh(spark, bad, spark.read.parquet(f"{d}/country_facts.parquet"),
                         lake_root, "never_written")
-    assert not tables.path_exists(spark, lake_root)
+    assert not files.exists(spark, lake_root)
 
 
 def _split_into_files(spark, df, folder, parts, order_col):
@@ -102,34 +103,49 @@ def test_apply_updates_stream_equals_batch_merge(spark, storage, data_root, tmp_
     base = spark.read.parquet(f"{d}/case_series.parquet")
     feed = spark.read.parquet(f"{d}/series_updates.parquet")
     staged, inbox = _inbox(spark, tmp_path, feed, 3, "change_id")
-    out, cp = str(tmp_path / "merged"), str(tmp_path / "cp")
+    root, cp = str(tmp_path / "lake"), str(tmp_path / "cp")
+    landed = lake.write_folder(base.distinct(), root, "landed")
+    lake.publish(spark, root, {"landed": landed, "merged": landed})
     for k, part in enumerate([staged[2], staged[0], staged[1]]):
         _deliver(part, inbox, f"b{k}")
         stream = tables.arriving_files(spark, str(inbox), SERIES_UPDATES, files_per_batch=1)
-        winners = jobs.winner_state(stream)
-        jobs.run(jobs.append_stream(winners, out), cp)
-    got = jobs.merged_rows(base, tables.read_newest(spark, out, "uuid", winners.schema))
+        jobs.run(jobs.merge_stream(jobs.winner_state(stream), root), cp)
     expected = ingest.merge_updates(base, feed)
+    got = lake.read_lake(spark, root, "merged").select(*expected.columns)
     assert rows_of(got.collect()) == rows_of(expected.collect())
 
 
 def test_a_stop_after_a_write_loses_and_repeats_nothing(spark, storage, data_root, monkeypatch):
-    from starmart.plans import streams
+    d, write = f"{data_root}/odd", lake.write_lake
 
-    d, append = f"{data_root}/odd", tables.append_batch
-
-    def stop(df, target, batch_id):
-        append(df.limit(3), target, batch_id)
+    def stop(df, root, name, partition_by=None):
+        write(df, root, name, partition_by)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(tables, "append_batch", stop)
+    monkeypatch.setattr(lake, "write_lake", stop)
     with pytest.raises(Exception, match="stopped"):
         streams.stream_apply_updates(spark, d)
-    monkeypatch.setattr(tables, "append_batch", append)
+    monkeypatch.setattr(lake, "write_lake", write)
     got = streams.stream_apply_updates(spark, d)
     assert rows_of(got.collect()) == rows_of(ingest.apply_series_updates(spark, d).collect())
 
 
+def test_a_table_in_a_folder_streams_only_its_new_files(spark, storage, data_root, tmp_path, monkeypatch):
+    folder, seen = tmp_path / "tables", []
+    src = spark.read.parquet(f"{data_root}/odd/case_series.parquet")
+    append = tables.append_batch
+    first = src.where("uuid % 2 = 0")
+    first.repartition(3).write.parquet(f"{folder}/case_series.parquet")
+    before = streams.stream_latest_per_location(spark, str(folder))
+    assert before.count() == first.where("country is not null and date is not null").select("country", "province", "lat_", "long_").distinct().count()
+    src.where("uuid % 2 = 1").coalesce(1).write.mode("append").parquet(f"{folder}/case_series.parquet")
+    monkeypatch.setattr(jobs.tables, "append_batch", lambda df, target, number: (seen.append(number), append(df, target, number)))
+    got = streams.stream_latest_per_location(spark, str(folder))
+    assert seen == [1]  # the first run was batch 0
+    expected = series.latest_per_location(spark, str(folder))
+    assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
+
+
 def test_report_ingest_stream_equals_batch(spark, storage, data_root, tmp_path):
     d = f"{data_root}/odd"
     lines = spark.read.parquet(f"{d}/report_files.parquet")

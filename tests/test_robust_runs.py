@@ -62,7 +62,8 @@ def test_arguments_choose_rows(spark, data_root, start, end):
 def test_table_statement_in_the_words_of_mysql():
     schema = StructType.fromDDL("country string, lat_ float, date timestamp_ntz, capital string")
     assert jdbc.create_statement("jdbc:mysql://host/db", "places", schema, "country") == (
-        "CREATE TABLE `places` (`country` VARCHAR(768) NOT NULL, `lat_` FLOAT, `date` DATETIME(6), `capital` LONGTEXT, PRIMARY KEY (`country`))")
+        "CREATE TABLE `places` (`country` VARCHAR(768) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin NOT NULL, `lat_` DOUBLE, "
+        "`date` DATETIME(6), `capital` LONGTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin, PRIMARY KEY (`country`))")
 
 
 def test_second_refresh_from_the_database_gives_equal_tables(spark, storage, data_root):

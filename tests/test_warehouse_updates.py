@@ -8,7 +8,7 @@ from starmart import config
 from starmart.operators import star, upkeep as counting
 from starmart.operators.prepare import conform
 from starmart.plans import common, ingest, upkeep
-from starmart.schemas import DIMENSIONS, STAR_TABLES
+from starmart.schemas import STAR_TABLES
 from starmart.sources import lake, warehouse
 from starmart.tables import read_table
 from tests.compare import rows_of
