@@ -27,7 +27,7 @@ def daily_rises(series: DataFrame) -> DataFrame:
 
     A total sums, over the country's locations, the largest confirmed so far. Rows without a place, date or count don't count.
     """
-    used = series.select(*PLACE, keys.calendar_day("date").alias("day"), "confirmed").dropna()
+    used = series.where(" and ".join(f"{c} is not null" for c in [*PLACE, "date", "confirmed"])).select(*PLACE, keys.calendar_day("date").alias("day"), "confirmed")
     days = used.groupBy(*PLACE, "day").agg(F.max("confirmed").cast("bigint").alias("high"))
     so_far = Window.partitionBy(*PLACE).orderBy("day")
     before = F.max("high").over(so_far.rowsBetween(Window.unboundedPreceding, -1))

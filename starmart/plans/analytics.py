@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import parse_count_text
 from starmart.operators import country as country_ops
-from starmart.operators import peaks, spread
+from starmart.operators import curves, peaks, spread, tiles
 from starmart.plans import common
 from starmart.schemas import PLACE
 
@@ -166,3 +166,18 @@ def region_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each place on the map, the nearest place that had cases before its own first case."""
     return spread.spread_sources(spread.first_cases(common.series(spark, data_dir)))
+
+
+def trend_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of steady growth of each country's epidemic."""
+    return curves.turning_points(common.series(spark, data_dir))
+
+
+def leading_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country the one whose epidemic ran most like its own but earlier."""
+    return curves.leading_countries(common.series(spark, data_dir))
+
+
+def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases per map tile, from the whole world down to zoom level 8."""
+    return tiles.map_tiles(common.series(spark, data_dir))

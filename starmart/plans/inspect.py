@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart import config
 from starmart.functions import normalised_name, parse_count_text
-from starmart.operators import ordering, prepare, profile, quality
+from starmart.operators import arrivals, ordering, prepare, profile, quality
 from starmart.plans import common
 from starmart.schemas import LOOKUP_COLUMNS, MEASURES, POPULATION_YEARS, SERIES_COLUMNS
+from starmart.sources import lake
 from starmart.tables import read_stored_order, read_table
 
 
@@ -126,3 +128,11 @@ def country_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     j = named.join(norm_lk, "_norm", "left")
     return j.select(F.col("country").alias("series_country"), "rows",
                     F.when(F.col("_k") == 1, F.col("_match")).alias("matched_country"))
+
+
+def arrival_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a profile of each day's arrivals, then derive those of the months and of all time (null month) from them."""
+    stored = lake.write_lake(arrivals.daily_profiles(common.series(spark, data_dir)), config.lake_path(spark, "profiles"), "arrivals")
+    daily = lake.read_folder(spark, stored)
+    months = arrivals.merged_profile(daily.where("day is not null"), F.trunc("day", "month").alias("month"))
+    return months.unionByName(arrivals.merged_profile(daily).withColumn("month", F.lit(None).cast("date")))
