@@ -19,7 +19,7 @@ from starmart.tables import read_table, table_path
 
 # Bumped whenever a job's state or output layout changes, so that progress
 # folders written by an older layout are never resumed by a newer one.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 # Input files that one micro-batch reads at most.
 FILES_PER_BATCH = 100
 
