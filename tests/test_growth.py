@@ -39,3 +39,13 @@ def test_streams_keep_their_state_on_disk(spark, tmp_path):
     assert {key: spark.conf.get(key, None) for key in jobs.STATE_ON_DISK} == before
     rows = tables.read_newest(spark, str(tmp_path / "out"), "day", counts.schema).collect()
     assert len(rows) == 20 and {(r["rows"], r["locations"]) for r in rows} == {(2, 2)}
+
+
+def test_infections_query_reduces_facts_before_the_join(spark, storage):
+    lookup = spark.createDataFrame([("Land", "C", "5")], "country string, continent string, population_2020 string")
+    database = "growth_test"
+    tables_ = refresh.star.build_star(prepare.conform(_series(spark), lookup))
+    refresh.write_star(tables_, database, str(storage / "warehouse"))
+    found = refresh.warehouse_sql(spark, refresh.COUNTRY_INFECTIONS_SQL, database)
+    assert "Aggregate [pop_loc_id" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("Land", 38)]
