@@ -49,3 +49,11 @@ def test_infections_query_reduces_facts_before_the_join(spark, storage):
     found = refresh.warehouse_sql(spark, refresh.COUNTRY_INFECTIONS_SQL, database)
     assert "Aggregate [pop_loc_id" in found._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [("Land", 38)]
+
+
+def test_curves_are_sampled_without_a_join(spark):
+    curves = shapes.curve_features(series.counting_rows(_series(spark, 21).where("confirmed not in (3, 4)")))
+    assert "Join" not in _plan(curves)
+    assert [r.curve for r in curves.collect()] == [[d / 20 for d in (2, 2, 6, 8, 10, 12, 14, 16, 18, 20)]] * 2
+    one_day = shapes.curve_features(series.counting_rows(_series(spark, 6).where("confirmed = 5")))
+    assert [r.curve for r in one_day.collect()] == [[1.0] * 10] * 2
