@@ -21,9 +21,12 @@ from starmart.tables import read_table
 def publish_release(conformed: DataFrame, root: str) -> int:
     """Publish the warehouse built from conformed rows; returns the release's number.
 
+    The rows are worked out once and kept beside the checkpoints, where all five tables read their columns.
     If the run stops before the end, the last release stays the newest, complete and readable.
     """
-    return lake.publish(conformed.sparkSession, root, warehouse.write_set(star.build_star(conformed), root))
+    spark = conformed.sparkSession
+    rows = lake.read_folder(spark, lake.write_folder(conformed, config.checkpoint_root(spark), "conformed"))
+    return lake.publish(spark, root, warehouse.write_set(star.build_star(rows), root))
 
 
 def read_release(spark: SparkSession, root: str, release: int | None = None) -> dict[str, DataFrame]:

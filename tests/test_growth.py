@@ -57,3 +57,18 @@ def test_curves_are_sampled_without_a_join(spark):
     assert [r.curve for r in curves.collect()] == [[d / 20 for d in (2, 2, 6, 8, 10, 12, 14, 16, 18, 20)]] * 2
     one_day = shapes.curve_features(series.counting_rows(_series(spark, 6).where("confirmed = 5")))
     assert [r.curve for r in one_day.collect()] == [[1.0] * 10] * 2
+
+
+def test_a_release_works_out_its_rows_once(spark, storage):
+    lookup = spark.createDataFrame([("Land", "C", "5")], "country string, continent string, population_2020 string")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    conformed = prepare.conform(_series(spark), lookup)
+    releases.publish_release(conformed.mapInArrow(counted, conformed.schema), str(storage / "releases"))
+    assert seen.value == 38
+    assert releases.read_release(spark, str(storage / "releases"))["fact_covid"].count() == 38
