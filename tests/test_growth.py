@@ -72,3 +72,12 @@ def test_a_release_works_out_its_rows_once(spark, storage):
     releases.publish_release(conformed.mapInArrow(counted, conformed.schema), str(storage / "releases"))
     assert seen.value == 38
     assert releases.read_release(spark, str(storage / "releases"))["fact_covid"].count() == 38
+
+
+def test_csv_files_have_a_header_and_bounded_length(spark, tmp_path):
+    rows = spark.range(25, numPartitions=1).selectExpr("id", "concat('a\n', id) AS text")
+    csv.write_csv(rows, str(tmp_path / "out"), rows_per_file=10)
+    files = [p.read_text() for p in (tmp_path / "out").glob("part-*")]
+    assert sorted(f.count('"a\n') for f in files) == [5, 10, 10]
+    assert all(f.startswith("id,text\n") and f.count("id,text") == 1 for f in files)
+    assert sorted(csv.read_csv_typed(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
