@@ -81,3 +81,9 @@ def test_csv_files_have_a_header_and_bounded_length(spark, tmp_path):
     assert sorted(f.count('"a\n') for f in files) == [5, 10, 10]
     assert all(f.startswith("id,text\n") and f.count("id,text") == 1 for f in files)
     assert sorted(csv.read_csv_typed(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_reports_of_a_day_are_compared_after_rows_meet_by_location(spark):
+    rows = _series(spark)
+    assert "Aggregate" not in _before_first_shuffle(series.counting_rows(rows))
+    assert series.counting_rows(rows.union(rows)).count() == 40
