@@ -87,3 +87,9 @@ def test_reports_of_a_day_are_compared_after_rows_meet_by_location(spark):
     rows = _series(spark)
     assert "Aggregate" not in _before_first_shuffle(series.counting_rows(rows))
     assert series.counting_rows(rows.union(rows)).count() == 40
+
+
+def test_backtest_is_worked_out_once(spark, storage, tmp_path):
+    _series(spark).write.parquet(str(tmp_path / "case_series.parquet"))
+    tested = series_jobs.forecast_backtest(spark, str(tmp_path))
+    assert "Window" not in _plan(tested) and tested.count() == 28
