@@ -20,11 +20,12 @@ def one_per_uuid(series: DataFrame) -> DataFrame:
     """One row per uuid.  Rows sharing a uuid are whole copies, so removing
     duplicate whole rows keeps exactly one of them.
 
-    A whole-row ``distinct`` is a hash aggregation that combines map-side, so
-    a large group of copies collapses before the shuffle, and filters on any
-    column (such as the load filter) are pushed below it into the scan.
+    Copies are rare, so the rows first meet by uuid: a task then compares only its own
+    share of them, instead of keeping all rows of a file in memory to find none equal.
+    Filters on any column (such as the load filter) are still pushed into the scan, and
+    later steps by uuid need no further shuffle.
     """
-    return series.distinct()
+    return series.repartition("uuid").distinct()
 
 
 def nonzero_condition(cols=("confirmed", "deaths", "active")):

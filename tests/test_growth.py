@@ -93,3 +93,9 @@ def test_backtest_is_worked_out_once(spark, storage, tmp_path):
     _series(spark).write.parquet(str(tmp_path / "case_series.parquet"))
     tested = series_jobs.forecast_backtest(spark, str(tmp_path))
     assert "Window" not in _plan(tested) and tested.count() == 28
+
+
+def test_copies_are_compared_after_rows_meet_by_uuid(spark):
+    rows = _series(spark)
+    assert "Aggregate" not in _before_first_shuffle(prepare.one_per_uuid(rows))
+    assert prepare.one_per_uuid(rows.union(rows)).count() == 40
