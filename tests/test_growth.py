@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from starmart.operators import prepare, series, shapes
 from starmart.plans import refresh, releases
 from starmart.plans import series as series_jobs
-from starmart.schemas import CASE_SERIES
+from starmart.schemas import CASE_SERIES, LOCATION
 from starmart.sources import csv
 from starmart.streaming import jobs, tables
 
@@ -99,3 +100,20 @@ def test_copies_are_compared_after_rows_meet_by_uuid(spark):
     rows = _series(spark)
     assert "Aggregate" not in _before_first_shuffle(prepare.one_per_uuid(rows))
     assert prepare.one_per_uuid(rows.union(rows)).count() == 40
+
+
+def _most_rows_in_a_partition(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_reports_of_a_location_are_shuffled_and_sorted_once(spark):
+    filled = series.gap_filled(series.counting_rows(_series(spark).where("confirmed <> 3")))
+    assert _plan(filled).count("Exchange") == _plan(filled).count("Sort [") == 1
+    assert filled.count() == 40 and filled.where("filled").count() == 2
+
+
+def test_coordinates_of_a_location_compare_as_numbers(spark):
+    rows = _series(spark, 3, places=("A",)).select(*[c for c in CASE_SERIES.names if c not in ("lat_", "long_")])
+    places = spark.createDataFrame([(0.0, None), (-0.0, None), (None, 0.0), (1.5, 2.5), (2.5, 1.5)], "lat_ float, long_ float")
+    counting = series.counting_rows(rows.crossJoin(places).select(*CASE_SERIES.names))
+    assert counting.count() == 12 and counting.select(*LOCATION).distinct().count() == 4
