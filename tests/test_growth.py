@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from starmart.operators import prepare, series, shapes
+from starmart.operators import forecast, prepare, series, shapes
 from starmart.plans import refresh, releases
 from starmart.plans import series as series_jobs
 from starmart.schemas import CASE_SERIES, LOCATION
@@ -117,3 +117,9 @@ def test_coordinates_of_a_location_compare_as_numbers(spark):
     places = spark.createDataFrame([(0.0, None), (-0.0, None), (None, 0.0), (1.5, 2.5), (2.5, 1.5)], "lat_ float, long_ float")
     counting = series.counting_rows(rows.crossJoin(places).select(*CASE_SERIES.names))
     assert counting.count() == 12 and counting.select(*LOCATION).distinct().count() == 4
+
+
+def test_forecast_sorts_the_reports_once(spark):
+    ahead = forecast.forecast(series.counting_rows(_series(spark)))
+    assert _plan(ahead).count("Sort [") == 1
+    assert {r.forecast_confirmed - r.horizon for r in ahead.collect()} == {19.0}
