@@ -6,10 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from starmart.operators import forecast, prepare, series, shapes
+from starmart.operators import changes, forecast, ordering, prepare, series, shapes
 from starmart.plans import refresh, releases
 from starmart.plans import series as series_jobs
-from starmart.schemas import CASE_SERIES, LOCATION
+from starmart.schemas import CASE_SERIES, LOCATION, SERIES_UPDATES
 from starmart.sources import csv
 from starmart.streaming import jobs, tables
 
@@ -106,6 +106,14 @@ def _most_rows_in_a_partition(df) -> int:
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def test_large_tables_are_gathered_in_more_partitions(spark, monkeypatch):
+    rows = _series(spark, 40, places=range(40))
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    for gathered in (series.counting_rows(rows), prepare.one_per_uuid(rows)):
+        assert gathered.rdd.getNumPartitions() == 160
+    assert _most_rows_in_a_partition(prepare.one_per_uuid(rows)) < 40
+
+
 def test_reports_of_a_location_are_shuffled_and_sorted_once(spark):
     filled = series.gap_filled(series.counting_rows(_series(spark).where("confirmed <> 3")))
     assert _plan(filled).count("Exchange") == _plan(filled).count("Sort [") == 1
@@ -123,3 +131,13 @@ def test_forecast_sorts_the_reports_once(spark):
     ahead = forecast.forecast(series.counting_rows(_series(spark)))
     assert _plan(ahead).count("Sort [") == 1
     assert {r.forecast_confirmed - r.horizon for r in ahead.collect()} == {19.0}
+
+
+def test_history_is_shuffled_once_in_bounded_shares(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 2)
+    rows = _series(spark)
+    change = {"change_id": 1, "uuid": 5, "change": "update", "changed_at": dt.datetime(2021, 1, 1), "confirmed": 7}
+    updates = spark.createDataFrame([{f: change.get(f) for f in SERIES_UPDATES.names}] * 2, SERIES_UPDATES)
+    history = changes.history(rows.union(rows), updates)
+    assert _plan(history).count("Exchange") == 1 and history.rdd.getNumPartitions() == 41
+    assert history.count() == 41 and [r.version for r in history.where("uuid = 5").sort("version").collect()] == [1, 2]
