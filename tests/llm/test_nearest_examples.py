@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -51,3 +53,26 @@ def test_nearest_examples_equal_a_full_comparison(spark):
         assert math.isclose(found[i]["score"], expected, abs_tol=0.02), (i, found[i], expected)
         assert i not in found[i]["evidence"]
         assert all(cosines[e] >= cosines[near[min(2, len(near) - 1)]] - 1e-4 for e in found[i]["evidence"])
+
+
+def test_the_index_takes_little_more_memory_than_its_weights():
+    examples, terms = 1024, 512
+    each = np.arange(terms + 1)
+    model = toxicity.Examples(
+        np.arange(terms, dtype=np.uint64), np.ones(terms, np.float32), np.arange(examples), np.zeros(examples), np.ones(examples),
+        each * examples, np.tile(np.arange(examples, dtype=np.uint16), terms), each, each * examples, np.ones(terms, np.float32), 0.1)
+    tracemalloc.start()
+    try:
+        index = toxicity.Index(model)
+        assert tracemalloc.get_traced_memory()[1] < 2 * index._weights.nbytes
+    finally:
+        tracemalloc.stop()
+    assert (index._weights == 1).all()
+
+
+def test_a_cluster_scores_in_the_workers_that_it_has():
+    for master, expected in (("spark://host:7077", {}), ("local-cluster[2,1,1024]", {}), ("local[4]", {"OMP_NUM_THREADS": "1"}), ("local", {"OMP_NUM_THREADS": "1"})):
+        context = SimpleNamespace(master=master, environment={})
+        with toxicity._one_thread(SimpleNamespace(sparkContext=context)):
+            assert context.environment == expected
+        assert context.environment == {}
