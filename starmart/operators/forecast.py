@@ -9,17 +9,17 @@ then a bounded fan-out to ``horizon`` days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import hashed_key
-from starmart.operators.series import LOCATION_KEY
+from starmart.operators.series import by_location
 from starmart.schemas import LOCATION
 
 
 def recent_pace(counting: DataFrame) -> DataFrame:
     """Per location: last day, last confirmed and the daily pace (>= 0)."""
-    place = Window.partitionBy(*LOCATION_KEY)
+    place = by_location(counting)
     by_day = place.orderBy("day")
     rises = counting.where(F.col("confirmed").isNotNull()).select(
         *LOCATION, "day", "confirmed", F.max("day").over(place).alias("last_day"),
@@ -50,7 +50,7 @@ def backtest(counting: DataFrame, days: int = 14) -> DataFrame:
     locations without history are left out.
     """
     rows = counting.where(F.col("confirmed").isNotNull()).withColumns({
-        "_loc": hashed_key(*LOCATION), "_end": F.max("day").over(Window.partitionBy(*LOCATION_KEY))})
+        "_loc": hashed_key(*LOCATION), "_end": F.max("day").over(by_location(counting))})
     held_out = F.col("day") > F.date_sub("_end", days)
     pace = recent_pace(rows.where(~held_out)).select(hashed_key(*LOCATION).alias("_loc"), "last_day", "last_confirmed", "daily_pace")
     ahead = F.datediff("day", "last_day")
