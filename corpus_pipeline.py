@@ -49,8 +49,7 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, packed as little-endian 32-bit integers, and their number; they decode to the document's text."""
-    path = tokenizer_file()
-    checked = tokens.decode(tokens.encode(docs, path), path)
+    checked = tokens.encode_and_decode(docs, tokenizer_file())
     return checked.select("doc_id", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

@@ -363,6 +363,14 @@ def _compile(documents: DataFrame, made: Vocabulary, vocabulary, lexicon_words:
     return context.broadcast((columns, ids, np.append(counts, 0))), name
 
 
+def _encoder(documents: DataFrame, tokenizer_file: str, lexicon_words: int) -> tuple:
+    """The vocabulary, sent to all tasks, and the function with which tasks encode."""
+    made = Vocabulary(tokenizer_file)
+    vocabulary = documents.sparkSession.sparkContext.broadcast(made)
+    lexicon, name = _compile(documents, made, vocabulary, lexicon_words) if lexicon_words else (None, None)
+    return vocabulary, _encode(vocabulary, lexicon, name)
+
+
 def encode(documents: DataFrame, tokenizer_file: str, lexicon_words: int = 1 << 16) -> DataFrame:
     """Token ids of each document's text: doc_id and ids, packed as little-endian 32-bit integers.
 
@@ -372,11 +380,20 @@ def encode(documents: DataFrame, tokenizer_file: str, lexicon_words: int = 1 <<
     once, and tasks remember the words that they have merged. Other columns are ignored.
     A null or empty text has no ids. The name of an added token in a text becomes its id.
     """
-    made = Vocabulary(tokenizer_file)
-    vocabulary = documents.sparkSession.sparkContext.broadcast(made)
-    lexicon, name = _compile(documents, made, vocabulary, lexicon_words) if lexicon_words else (None, None)
+    _, encoder = _encoder(documents, tokenizer_file, lexicon_words)
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return texts.mapInArrow(encoder, "doc_id bigint, ids binary")
+
+
+def encode_and_decode(documents: DataFrame, tokenizer_file: str, lexicon_words: int = 1 << 16) -> DataFrame:
+    """What `decode` makes of the result of `encode`: doc_id, ids and the text that they stand for.
+
+    A task does both in one Python worker. Two steps in a row would start two for each core.
+    """
+    vocabulary, encoder = _encoder(documents, tokenizer_file, lexicon_words)
+    decoder = _decode(vocabulary)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(_encode(vocabulary, lexicon, name), "doc_id bigint, ids binary")
+    return texts.mapInArrow(lambda batches: decoder(encoder(batches)), "doc_id bigint, ids binary, text string")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

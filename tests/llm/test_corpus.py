@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import contamination, fingerprints, licenses, near_copies, pages, private_data, quality, repeats, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, cell long, label long"
@@ -84,6 +85,14 @@ def test_token_ids_equal_the_library_and_decode(documents, texts):
         assert row.text == (texts[row.doc_id] or "")
 
 
+def test_encoding_and_decoding_share_a_worker(spark, documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    both = tokens.encode_and_decode(documents, path, lexicon_words=40)
+    assert sorted(both.collect()) == sorted(tokens.decode(tokens.encode(documents, path, lexicon_words=40), path).collect())
+    checked = corpus_pipeline.encode(spark, documents, "")
+    assert checked._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_benchmark_passages_are_found(spark, documents, texts):
     items = spark.createDataFrame([(1, " ".join(words(texts[50])[30:45])), (2, "one"), (3, None), (4, ""), (None, "one")], "item_id long, text string")
     got = {r.doc_id: (r.n_hit, r["items"]) for r in contamination.benchmark_hits(documents, items).collect()}
