@@ -70,6 +70,24 @@ def test_the_index_takes_little_more_memory_than_its_weights():
     assert (index._weights == 1).all()
 
 
+def test_a_comparison_holds_one_table_of_cosines():
+    examples, texts, terms = 8192, 256, 8
+    each, rare = np.arange(terms + 1), 64
+    model = toxicity.Examples(
+        np.arange(terms, dtype=np.uint64), np.ones(terms, np.float32), np.arange(examples), np.zeros(examples), np.ones(examples),
+        each * rare, np.arange(terms * rare, dtype=np.uint16), each, each * rare, np.ones(terms, np.float32), 0.1)
+    index = toxicity.Index(model)
+    asked = np.arange(texts) % terms, np.ones(texts, np.float32), np.arange(texts + 1)
+    tracemalloc.start()
+    try:
+        found = index.nearest(*asked, 15, np.full(texts, -1))
+        assert tracemalloc.get_traced_memory()[1] < 1.8 * texts * examples * 4
+    finally:
+        tracemalloc.stop()
+    for term, (near, cosines) in zip(asked[0], found):
+        assert near.tolist() == list(range(term * rare, term * rare + 15)) and (cosines == 1).all()
+
+
 def test_a_cluster_scores_in_the_workers_that_it_has():
     for master, expected in (("spark://host:7077", {}), ("local-cluster[2,1,1024]", {}), ("local[4]", {"OMP_NUM_THREADS": "1"}), ("local", {"OMP_NUM_THREADS": "1"})):
         context = SimpleNamespace(master=master, environment={})
